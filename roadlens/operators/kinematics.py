@@ -87,10 +87,16 @@ def trajectories_from_points(points: DataFrame) -> DataFrame:
     )
 
 
-def kinematics_from_points(points: DataFrame, max_speed: float = MAX_SPEED, risk_time: float = RISK_TIME) -> DataFrame:
-    """One kinematics row per collected group (see the module notes)."""
+def kinematics_from_points(points: DataFrame, max_speed: float = MAX_SPEED, risk_time: float = RISK_TIME,
+                           keep_window: bool = False) -> DataFrame:
+    """One kinematics row per collected group (see the module notes).
+
+    ``keep_window`` keeps the ``window`` struct, which a stream needs to
+    aggregate the rows again per window under the same watermark.
+    """
+    extra = ["window"] if keep_window else []
     pos = points.select(
-        "highway", "plate", *window_bounds(F.col("window")),
+        "highway", "plate", *extra, *window_bounds(F.col("window")),
         F.size("pts").cast("long").alias("n_points"),
         F.array_sort("pts").alias("pos"),
     )
@@ -102,7 +108,7 @@ def kinematics_from_points(points: DataFrame, max_speed: float = MAX_SPEED, risk
     )
     delta = F.col("p1.unix_time") - F.col("p2.unix_time")
     speeds = p.select(
-        "highway", "plate", "window_start", "window_end", "n_points",
+        "highway", "plate", *extra, "window_start", "window_end", "n_points",
         F.col("p1.unix_time").alias("last_time"),
         F.col("p1.dist").alias("dist"),
         F.col("p1.lane").alias("lane"),
@@ -112,7 +118,7 @@ def kinematics_from_points(points: DataFrame, max_speed: float = MAX_SPEED, risk
     )
     accel = speeds.withColumn("acceleration", safe_div(F.col("speed") - F.col("prev_speed"), F.col("delta_time")))
     return accel.select(
-        "highway", "plate", "window_start", "window_end", "n_points", "last_time", "dist", "lane",
+        "highway", "plate", *extra, "window_start", "window_end", "n_points", "last_time", "dist", "lane",
         "delta_time", "speed", "prev_speed",
         (F.col("speed") > F.lit(float(max_speed))).alias("is_speeding"),
         "acceleration",
