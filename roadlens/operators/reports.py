@@ -4,10 +4,9 @@ Report rules, used by every per-vehicle operator: copies of a stored row
 (the same ``_id``) count once; rows with a null plate, time, lane or distance
 are skipped; highway and plate are exact, case-sensitive text.
 
-Per-vehicle work is clustered on ``(highway, plate)``.  Deduplicating on
-``(highway, plate, _id)`` is equivalent to deduplicating on ``_id`` (copies
-are equal in every column), and it is satisfied by the same hash
-partitioning, so a vehicle's reports are shuffled once for both steps.
+Copies are equal in every column, so deduplicating on ``(highway, plate,
+_id)`` is the same as deduplicating on ``_id``; per-vehicle operators use
+the wider key so the deduplication shares their clustering.
 """
 
 from __future__ import annotations
@@ -42,12 +41,6 @@ def kept_reports(reports: DataFrame) -> DataFrame:
     return reports.where(usable())
 
 
-def vehicle_reports(reports: DataFrame) -> DataFrame:
-    """Reports under the report rules, one row per document, clustered by vehicle."""
-    kept = kept_reports(reports).repartition(*VEHICLE)
-    return kept.dropDuplicates(["highway", "plate", "_id"])
-
-
 def documents(reports: DataFrame) -> DataFrame:
     """One row per stored document (``_id``); nothing else is filtered."""
     return reports.dropDuplicates(["_id"])

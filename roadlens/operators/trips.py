@@ -3,8 +3,9 @@
 A vehicle is ``(highway, plate)``.  Its reports (report rules applied) are
 ordered by ``(unix_time, dist, lane)``; a new trip starts after an exit
 report (``in_lane`` false) or after a gap of more than ``max_gap`` seconds.
-Reports are shuffled once by vehicle; deduplication, the ordering window and
-the per-trip aggregation all reuse that partitioning.
+Lookbacks run inside time blocks of each vehicle with the block boundary
+carried through a small summary, so one vehicle with a huge number of
+reports is still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -12,40 +13,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.operators.reports import VEHICLE, kept_reports, vehicle_reports
+from roadlens.operators.reports import VEHICLE, kept_reports
+from roadlens.operators.sequence import running_count, with_previous
 
 TRIP_GAP = 40.0
+BLOCK_SECONDS = 600
 ORDER = ["unix_time", "dist", "lane", "_id"]
 
 
-def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP) -> DataFrame:
+def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Reports with their trip number and the previous report of the same trip.
 
     Columns: the report, ``trip`` (1, 2, ... per vehicle), ``first_in_trip``,
-    and ``prev_unix_time``, ``prev_dist``, ``prev_lane`` (null on a trip's
-    first report).
+    ``gap`` (seconds since the vehicle's previous report, any trip), and
+    ``prev_unix_time``, ``prev_dist``, ``prev_lane`` (null on a trip's first
+    report).  Rows are ordered within ``block_seconds`` slices of each
+    vehicle (see :mod:`roadlens.operators.sequence`), so a vehicle with very
+    many reports still spreads over many tasks.
     """
-    rows = vehicle_reports(reports)
-    w = Window.partitionBy(*VEHICLE).orderBy(*ORDER)
-    prev_t = F.lag("unix_time").over(w)
-    prev_exit = F.lag("in_lane").over(w) == F.lit(False)
-    with_prev = rows.select(
-        "highway", "plate", "unix_time", "lane", "dist", "in_lane", "_id",
-        prev_t.alias("_pt"), F.lag("dist").over(w).alias("_pd"), F.lag("lane").over(w).alias("_pl"),
-        F.coalesce(prev_exit, F.lit(False)).alias("_pe"),
+    rows = documents_of_vehicles(reports)
+    block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
+    prev = with_previous(rows, VEHICLE, block, ORDER, ["unix_time", "dist", "lane", "in_lane"], prefix="_p_")
+    first = (
+        F.col("_p_unix_time").isNull()
+        | F.coalesce(F.col("_p_in_lane") == F.lit(False), F.lit(False))
+        | (F.col("unix_time") - F.col("_p_unix_time") > F.lit(float(max_gap)))
     )
-    first = F.col("_pt").isNull() | F.col("_pe") | (F.col("unix_time") - F.col("_pt") > F.lit(float(max_gap)))
-    flagged = with_prev.withColumn("first_in_trip", first)
-    numbered = flagged.withColumn(
-        "trip", F.sum(F.col("first_in_trip").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    flagged = prev.withColumn("first_in_trip", first)
+    numbered = running_count(flagged, VEHICLE, ORDER, "first_in_trip", "trip")
     return numbered.select(
         "highway", "plate", "unix_time", "lane", "dist", "in_lane", "_id", "trip", "first_in_trip",
-        F.when(~F.col("first_in_trip"), F.col("_pt")).alias("prev_unix_time"),
-        F.when(~F.col("first_in_trip"), F.col("_pd")).alias("prev_dist"),
-        F.when(~F.col("first_in_trip"), F.col("_pl")).alias("prev_lane"),
+        (F.col("unix_time") - F.col("_p_unix_time")).alias("gap"),
+        F.when(~F.col("first_in_trip"), F.col("_p_unix_time")).alias("prev_unix_time"),
+        F.when(~F.col("first_in_trip"), F.col("_p_dist")).alias("prev_dist"),
+        F.when(~F.col("first_in_trip"), F.col("_p_lane")).alias("prev_lane"),
     )
 
 
+def documents_of_vehicles(reports: DataFrame) -> DataFrame:
+    """Reports under the report rules, one row per stored document."""
+    return kept_reports(reports).dropDuplicates(["highway", "plate", "_id"])
+
+
 def trips_from_points(points: DataFrame) -> DataFrame:
     """One row per trip, with its last report's lane and the distance before it."""
     order = F.struct(*[F.col(c) for c in ORDER])
@@ -69,9 +78,9 @@ def trips_from_points(points: DataFrame) -> DataFrame:
     )
 
 
-def vehicle_trips(reports: DataFrame, max_gap: float = TRIP_GAP) -> DataFrame:
+def vehicle_trips(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """One row per vehicle trip along a highway."""
-    return trips_from_points(trip_points(reports, max_gap)).drop("last_lane", "standstill")
+    return trips_from_points(trip_points(reports, max_gap, block_seconds)).drop("last_lane", "standstill")
 
 
 def backward_steps(points: DataFrame) -> DataFrame:
@@ -115,9 +124,10 @@ def cell_throughput(points: DataFrame, highways: DataFrame) -> DataFrame:
 
 def reporting_gaps(reports: DataFrame, max_gap: float = TRIP_GAP) -> DataFrame:
     """Intervals between consecutive reports of each vehicle, gaps over ``max_gap`` left out."""
-    rows = vehicle_reports(reports)
-    w = Window.partitionBy(*VEHICLE).orderBy(*ORDER)
-    gaps = rows.select("highway", (F.col("unix_time") - F.lag("unix_time").over(w)).alias("gap"))
+    rows = documents_of_vehicles(reports)
+    block = F.floor(F.col("unix_time") / F.lit(float(BLOCK_SECONDS))).cast("long")
+    prev = with_previous(rows, VEHICLE, block, ORDER, ["unix_time"], prefix="_p_")
+    gaps = prev.select("highway", (F.col("unix_time") - F.col("_p_unix_time")).alias("gap"))
     return gaps.where(F.col("gap").isNotNull() & (F.col("gap") <= F.lit(float(max_gap))))
 
 
