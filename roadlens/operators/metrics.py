@@ -96,12 +96,17 @@ def lane_usage_share(reports: DataFrame) -> DataFrame:
 
 
 def busiest_plates(reports: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` plates with the most stored documents, ranked."""
+    """The ``k`` plates with the most stored documents, ranked.
+
+    The ordered limit keeps a local top ``k`` per task before merging, so no
+    task sorts all plates; only the ``k`` survivors are ranked.
+    """
     docs = documents(reports).where(F.col("plate").isNotNull())
     per = docs.groupBy("plate").agg(
         F.count(F.lit(1)).alias("reports"), F.count_distinct("highway").alias("highways"))
-    w = Window.orderBy(F.col("reports").desc(), F.col("plate").asc())
-    return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("reports").desc(), F.col("plate").asc()]
+    top = per.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def dashboard_kpis(reports: DataFrame, as_of=None) -> DataFrame:
