@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.reports import VEHICLE, kept_reports
-from roadlens.operators.sequence import running_count, with_previous
+from roadlens.operators.sequence import blocked, running_count, with_previous
 
 TRIP_GAP = 40.0
 BLOCK_SECONDS = 600
@@ -31,9 +31,8 @@ def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: in
     vehicle (see :mod:`roadlens.operators.sequence`), so a vehicle with very
     many reports still spreads over many tasks.
     """
-    rows = documents_of_vehicles(reports)
-    block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
-    prev = with_previous(rows, VEHICLE, block, ORDER, ["unix_time", "dist", "lane", "in_lane"], prefix="_p_")
+    rows = documents_of_vehicles(reports, block_seconds)
+    prev = with_previous(rows, VEHICLE, None, ORDER, ["unix_time", "dist", "lane", "in_lane"], prefix="_p_")
     first = (
         F.col("_p_unix_time").isNull()
         | F.coalesce(F.col("_p_in_lane") == F.lit(False), F.lit(False))
@@ -50,9 +49,14 @@ def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: in
     )
 
 
-def documents_of_vehicles(reports: DataFrame) -> DataFrame:
-    """Reports under the report rules, one row per stored document."""
-    return kept_reports(reports).dropDuplicates(["highway", "plate", "_id"])
+def documents_of_vehicles(reports: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Reports under the report rules, one row per stored document, clustered by vehicle and time block.
+
+    Copies share their time, hence their block, so deduplicating within the
+    clustering is the same as deduplicating by ``_id``.
+    """
+    block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
+    return blocked(kept_reports(reports), VEHICLE, block).dropDuplicates(["highway", "plate", "_block", "_id"])
 
 
 def trips_from_points(points: DataFrame) -> DataFrame:
@@ -125,8 +129,7 @@ def cell_throughput(points: DataFrame, highways: DataFrame) -> DataFrame:
 def reporting_gaps(reports: DataFrame, max_gap: float = TRIP_GAP) -> DataFrame:
     """Intervals between consecutive reports of each vehicle, gaps over ``max_gap`` left out."""
     rows = documents_of_vehicles(reports)
-    block = F.floor(F.col("unix_time") / F.lit(float(BLOCK_SECONDS))).cast("long")
-    prev = with_previous(rows, VEHICLE, block, ORDER, ["unix_time"], prefix="_p_")
+    prev = with_previous(rows, VEHICLE, None, ORDER, ["unix_time"], prefix="_p_")
     gaps = prev.select("highway", (F.col("unix_time") - F.col("_p_unix_time")).alias("gap"))
     return gaps.where(F.col("gap").isNotNull() & (F.col("gap") <= F.lit(float(max_gap))))
 
