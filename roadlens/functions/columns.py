@@ -6,7 +6,7 @@ whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,15 @@ def normalise_name(name: Column) -> Column:
 def safe_div(num: Column, den: Column) -> Column:
     """``num / den`` as double; null for a zero or null divisor."""
     return F.try_divide(num.cast("double"), den.cast("double"))
+
+
+def utc_date_text(unix_time: Column) -> Column:
+    """The UTC calendar date of epoch seconds as ``yyyy-MM-dd``, whatever the session time zone."""
+    return F.date_format(F.date_from_unix_date(F.floor(unix_time / F.lit(86400.0)).cast("int")), "yyyy-MM-dd")
+
+
+def utc_text(ts: Column, pattern: str) -> Column:
+    """A timestamp written in UTC with ``pattern``, whatever the session time zone."""
+    session = SparkSession.getActiveSession()
+    zone = session.conf.get("spark.sql.session.timeZone") if session is not None else "UTC"
+    return F.date_format(F.to_utc_timestamp(ts, zone), pattern)

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadlens.functions.columns import epoch_floor
+from roadlens.functions.columns import epoch_floor, utc_text
 from roadlens.operators.reports import documents
 
 RSD = 0.05
@@ -120,7 +120,7 @@ def dashboard_kpis(reports: DataFrame, as_of=None) -> DataFrame:
     return scoped.agg(
         F.count_distinct("highway").alias("highways"),
         F.count_distinct("plate").alias("vehicles"),
-    ).select("highways", "vehicles", F.date_format(ref, "dd/MM/yyyy HH:mm:ss").alias("updated"))
+    ).select("highways", "vehicles", utc_text(ref, "dd/MM/yyyy HH:mm:ss").alias("updated"))
 
 
 def sample_fraction(spark, n: int, seed: int = 42) -> DataFrame:
