@@ -1,10 +1,11 @@
 """Sinks with exactly-once effects for micro-batch output.
 
-Spark may run a micro-batch again after a failure, with the same input.  A
-batch therefore writes into a folder named after its batch id, replacing
-whatever an earlier attempt left there, so a replay changes nothing.
+Spark may run a micro-batch again after a failure, with the same input.  Each
+attempt writes into a new folder ``batch=<id>/attempt=<unique>`` and readers
+keep only the newest attempt of every batch, so a replay changes nothing and
+no earlier output is ever deleted.
 
-- :func:`write_batch` stores one batch's rows under ``batch=<id>``.
+- :func:`write_batch` stores one attempt of a batch.
 - :func:`read_appended` reads all batches back as one table.
 - :func:`read_snapshot` reads the newest complete batch: a table that is
   replaced on every batch, never appended to.
@@ -14,10 +15,14 @@ whatever an earlier attempt left there, so a replay changes nothing.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "batch"
+ATTEMPT_COL = "attempt"
 
 
 def batch_path(path: str, batch_id: int) -> str:
@@ -25,17 +30,14 @@ def batch_path(path: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows under its own folder, replacing a partial attempt."""
-    df.write.mode("overwrite").parquet(batch_path(path, batch_id))
+    """Writes one attempt of a micro-batch into a new folder of its own."""
+    attempt = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(f"{batch_path(path, batch_id)}/{ATTEMPT_COL}={attempt}")
 
 
 def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batches written by :func:`write_batch`, without the batch column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COL}=*")
-    return df.drop(BATCH_COL)
+    return read_appended_with_batch(spark, path, schema).drop(BATCH_COL)
 
 
 def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -46,11 +48,15 @@ def read_snapshot(spark: SparkSession, path: str, schema=None) -> DataFrame:
 
 
 def read_appended_with_batch(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
+    """Rows of the newest attempt of every batch, with the batch id."""
+    reader = spark.read.option("basePath", path)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.option("basePath", path).parquet(f"{path.rstrip('/')}/{BATCH_COL}=*").withColumn(
-        BATCH_COL, F.col(BATCH_COL).cast("long"))
+    df = reader.parquet(f"{path.rstrip('/')}/{BATCH_COL}=*/{ATTEMPT_COL}=*").withColumn(
+        BATCH_COL, F.col(BATCH_COL).cast("long")).withColumn(ATTEMPT_COL, F.col(ATTEMPT_COL).cast("string"))
+    newest = df.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias("_newest"))
+    kept = df.join(newest, BATCH_COL).where(F.col(ATTEMPT_COL) == F.col("_newest"))
+    return kept.drop(ATTEMPT_COL, "_newest")
 
 
 def read_upserted(spark: SparkSession, path: str, keys: list[str], by: list[str] | None = None,

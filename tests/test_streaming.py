@@ -109,7 +109,7 @@ def test_upsert_replay_changes_nothing(spark, staged):
     jobs.upsert_by_id_job(src, f"{root}/log", f"{root}/ck", NOW).awaitTermination()
     before = _rows(jobs.positions_by_id(spark, f"{root}/log"))
     sinks.write_batch(rep.limit(50), f"{root}/log", 99)
-    spark.read.parquet(sinks.batch_path(f"{root}/log", 0)).write.parquet(f"{root}/copy0")
+    spark.read.parquet(sinks.batch_path(f"{root}/log", 0)).drop("attempt").write.parquet(f"{root}/copy0")
     sinks.write_batch(spark.read.parquet(f"{root}/copy0"), f"{root}/log", 0)
     after = _rows(jobs.positions_by_id(spark, f"{root}/log"))
     assert before == after == _rows(rep.dropDuplicates(["_id"]))
