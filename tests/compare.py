@@ -17,7 +17,7 @@ def _norm(value, digits: int):
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
+        return tuple(_norm(v, digits) for v in value.values())
     if hasattr(value, "asDict"):
         return _norm(tuple(value), digits)
     return value
