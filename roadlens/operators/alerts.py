@@ -97,15 +97,17 @@ def risk_summary(risk: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
 
 
 def alert_rows(summary: DataFrame) -> DataFrame:
-    """One display row per element of each window's speeding and risky lists."""
-    speeding = summary.select(
-        "window_start", "window_end", F.lit("speeding").alias("kind"),
-        F.inline("speeding_vehicles"),
-    ).select("window_start", "window_end", "kind", "plate", "speed")
-    risky = summary.select(
-        "window_start", "window_end", F.lit("risky").alias("kind"), F.inline("risky_vehicles"),
-    ).select("window_start", "window_end", "kind", "plate", "speed")
-    return speeding.unionByName(risky)
+    """One display row per element of each window's speeding and risky lists.
+
+    Both lists are tagged and concatenated per window, then exploded once, so
+    the summary is computed a single time.
+    """
+    def tagged(col: str, kind: str):
+        return F.transform(F.col(col), lambda e: F.struct(
+            F.lit(kind).alias("kind"), e["plate"].alias("plate"), e["speed"].alias("speed")))
+
+    alerts_col = F.concat(tagged("speeding_vehicles", "speeding"), tagged("risky_vehicles", "risky"))
+    return summary.select("window_start", "window_end", F.inline(alerts_col))
 
 
 def time_to_collision(kin: DataFrame) -> DataFrame:
