@@ -1,6 +1,7 @@
 WITH e AS (
-    SELECT change_seq, body FROM position_changes
-    WHERE json_valid(body) AND json_type(body, '$.fullDocument') = 'OBJECT'
+    SELECT change_seq, body
+    FROM (SELECT change_seq, CASE WHEN json_valid(body) THEN body END AS body FROM position_changes)
+    WHERE json_type(body, '$.fullDocument') = 'OBJECT'
 ),
 f AS (
     SELECT change_seq,
