@@ -17,8 +17,9 @@ A value that needs a missing point, a zero divisor or a null term is null.
 Only points of the same window count.
 
 Copies of a stored row (same ``_id``) are removed inside the same
-aggregation: the collected struct carries the id and the group's list is
-made distinct, so no separate deduplication shuffle is needed.  A report stored again under
+aggregation: the collected struct carries the id and is gathered as a set,
+so copies collapse in the map-side partial aggregate (however many there
+are) and no separate deduplication shuffle is needed.  A report stored again under
 a new id keeps both points.  Groups are bounded by the window length, and the
 shuffle is keyed by vehicle and window, so a busy road or vehicle still
 spreads across tasks.
@@ -60,7 +61,7 @@ def window_points(
     point = F.struct("unix_time", "dist", "lane", "_id")
     return kept.groupBy(
         "highway", "plate", F.window(event_col, f"{size} seconds", f"{slide} seconds").alias("window")
-    ).agg(F.array_distinct(F.collect_list(point)).alias("pts"))
+    ).agg(F.collect_set(point).alias("pts"))
 
 
 def position_of(pts: Column) -> Column:

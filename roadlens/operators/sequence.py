@@ -14,21 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def blocked(df: DataFrame, keys: list[str], block: Column) -> DataFrame:
-    """Adds ``_block`` and clusters the rows by ``(keys, _block)``.
-
-    Later grouping, deduplication and ordering by any superset of those
-    columns reuse this one shuffle.
-    """
-    return df.withColumn("_block", block).repartition(*keys, "_block")
-
-
 def with_previous(df: DataFrame, keys: list[str], block: Column | None, order: list[str], cols: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Adds ``prefix + c`` for each column of ``cols``: its value on the previous row of the key.
 
     ``block`` must not decrease along ``order`` within a key; pass ``None``
-    when ``df`` already carries ``_block`` (see :func:`blocked`).  Also adds
+    when ``df`` already carries a ``_block`` column.  Also adds
     ``_seq`` (position within the block) for later use.
     """
     blocked = df if block is None else df.withColumn("_block", block)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.operators.reports import VEHICLE, kept_reports
-from roadlens.operators.sequence import blocked, running_count, with_previous
+from roadlens.operators.sequence import running_count, with_previous
 
 TRIP_GAP = 40.0
 BLOCK_SECONDS = 600
@@ -50,13 +50,15 @@ def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: in
 
 
 def documents_of_vehicles(reports: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """Reports under the report rules, one row per stored document, clustered by vehicle and time block.
+    """Reports under the report rules, one row per stored document, with their time block.
 
-    Copies share their time, hence their block, so deduplicating within the
-    clustering is the same as deduplicating by ``_id``.
+    Copies share their time, hence their block, so deduplicating on
+    ``(highway, plate, _block, _id)`` is the same as deduplicating by
+    ``_id``.  The deduplication is a partial aggregate: any number of copies
+    collapse before the shuffle.
     """
     block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
-    return blocked(kept_reports(reports), VEHICLE, block).dropDuplicates(["highway", "plate", "_block", "_id"])
+    return kept_reports(reports).withColumn("_block", block).dropDuplicates(["highway", "plate", "_block", "_id"])
 
 
 def trips_from_points(points: DataFrame) -> DataFrame:

@@ -40,3 +40,15 @@ def test_top_k_is_limited_before_shuffle(spark, smoke):
 def test_counts_are_one_pass(spark, smoke):
     plan = _plan(batch.distinct_vehicles_approx(spark, smoke))
     assert plan.count("FileScan") == 1 and "Exchange" in plan
+
+
+@pytest.mark.parametrize("name, partial", [
+    ("vehicle_kinematics", "partial_collect_set"),
+    ("tick_snapshot", "partial_max"),
+    ("vehicle_trips", "partial_first"),
+    ("dedupe_positions", "partial_min"),
+])
+def test_copies_collapse_before_the_shuffle(spark, smoke, name, partial):
+    """A group of copies, however large, is reduced by a map-side partial aggregate."""
+    plan = _plan(getattr(batch, name)(spark, smoke))
+    assert partial in plan
