@@ -123,6 +123,25 @@ def dashboard_kpis(reports: DataFrame, as_of=None) -> DataFrame:
     ).select("highways", "vehicles", utc_text(ref, "dd/MM/yyyy HH:mm:ss").alias("updated"))
 
 
+def kpi_snapshot(spark, highways_snapshot: DataFrame | None, vehicles_snapshot: DataFrame | None, as_of) -> DataFrame:
+    """The dashboard's headline row from the stored snapshots of the two count jobs.
+
+    Each snapshot is the one-row table a count job replaces after every
+    batch (``_id``, ``count``).  A snapshot that does not exist yet, or is
+    empty, counts as 0; ``updated`` is ``as_of`` written in UTC.
+    """
+    def count_of(snapshot: DataFrame | None) -> Column:
+        if snapshot is None:
+            return F.lit(0).cast("long")
+        return F.coalesce(snapshot.agg(F.max("count").cast("long")).scalar(), F.lit(0).cast("long"))
+
+    return spark.range(1).select(
+        count_of(highways_snapshot).alias("highways"),
+        count_of(vehicles_snapshot).alias("vehicles"),
+        utc_text(F.lit(as_of).cast("timestamp"), "dd/MM/yyyy HH:mm:ss").alias("updated"),
+    )
+
+
 def sample_fraction(spark, n: int, seed: int = 42) -> DataFrame:
     """Share of ``n`` uniform points of the unit square inside the quarter circle, times 4."""
     pts = spark.range(n).select(F.rand(seed).alias("x"), F.rand(seed + 1).alias("y"))

@@ -53,3 +53,15 @@ def stream_folder(spark: SparkSession, path: str, name: str, max_files_per_trigg
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def stream_inferred(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read a feed as a stream without a declared schema.
+
+    A stream cannot infer its schema as it goes, so the schema is inferred
+    once by a batch read of what is there now and then fixed for the stream;
+    columns that appear later are not picked up until the job restarts.
+    """
+    options = options or {}
+    schema = spark.read.format(fmt).options(**options).load(path).schema
+    return spark.readStream.format(fmt).options(**options).schema(schema).load(stream_path(path))

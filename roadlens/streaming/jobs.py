@@ -100,6 +100,12 @@ def window_summary_stream(timed_reports: DataFrame, size: int = WINDOW_SIZE, sli
     return _window_summary(kin, max_speed)
 
 
+def to_console(df: DataFrame, trigger: dict | None = None, mode: str = "append", rows: int = 20) -> StreamingQuery:
+    """Prints each micro-batch's output for watching a job by eye (no checkpoint, not durable)."""
+    return (df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", "false")
+            .trigger(**(trigger or {"processingTime": "1 second"})).start())
+
+
 # --- running counts -----------------------------------------------------------
 
 def running_counts_job(source: DataFrame, out: str, checkpoint: str, columns: dict[str, str],
