@@ -162,7 +162,11 @@ def speed_histogram(kin: DataFrame, width: float = 0.5) -> DataFrame:
 
 
 def speeding_rate_by_hour(kin: DataFrame) -> DataFrame:
-    """Share of measured vehicle windows that were speeding, per highway and hour."""
+    """Share of measured vehicle windows that were speeding, per highway and hour.
+
+    The mean speed is rounded to nine decimals, so it does not depend on the
+    order in which partial sums are added.
+    """
     hour = (F.floor(F.col("window_start") / 3600) * 3600).cast("long")
     out = kin.where(F.col("speed").isNotNull()).groupBy("highway", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("measured"),
@@ -170,7 +174,8 @@ def speeding_rate_by_hour(kin: DataFrame) -> DataFrame:
         F.avg("speed").alias("mean_speed"),
     )
     return out.select("highway", "hour", "measured", "speeding",
-                      (F.col("speeding") / F.col("measured")).alias("rate"), "mean_speed")
+                      (F.col("speeding") / F.col("measured")).alias("rate"),
+                      F.round("mean_speed", 9).alias("mean_speed"))
 
 
 def window_speed_quantiles(kin: DataFrame, accuracy: int = 10000) -> DataFrame:
