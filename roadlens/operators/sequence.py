@@ -4,8 +4,9 @@ A plain ``lag`` over ``Window.partitionBy(key)`` sorts all of a key's rows in
 one task.  Here rows are ordered inside ``(key, block)`` partitions, where
 ``block`` is a coarse, order-compatible bucket (a time slice); the first row
 of each block takes the last row of the key's nearest earlier block from a
-per-block summary, which has one row per key and block.  The same summary
-carries running counts across blocks.
+per-block summary, which has one row per key and block.  The summary is
+taken from the ordered rows in place, so only it, not the rows, moves
+between tasks.  The same pattern carries running counts across blocks.
 """
 
 from __future__ import annotations
@@ -29,8 +30,7 @@ def with_previous(df: DataFrame, keys: list[str], block: Column | None, order: l
         F.row_number().over(inner).alias("_seq"),
         *[F.lag(c).over(inner).alias(f"_in_{c}") for c in cols],
     )
-    summary = blocked.groupBy(*keys, "_block").agg(
-        F.max_by(F.struct(*cols), F.struct(*order)).alias("_last"))
+    summary = ranked.groupBy(*keys, "_block").agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_last"))
     across = Window.partitionBy(*keys).orderBy("_block")
     carry = summary.select(*keys, "_block", F.lag("_last").over(across).alias("_carry"))
     joined = ranked.join(carry, [*keys, "_block"], "left")
