@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import epoch_floor, normalise_name
 from roadlens.operators.metrics import stored_seconds
 from roadlens.operators.reports import dedupe_positions, documents
+from roadlens.operators.sequence import with_previous
 from roadlens.operators.trips import backward_steps
 from roadlens.sources.changes import has_document, parse_events
 
@@ -61,29 +62,19 @@ def late_report_audit(reports: DataFrame, late_after: float = 60.0, bucket_secon
     A report is out of order when its time is lower than that of the same
     highway's report stored just before it.  The store order of a busy
     highway is not walked by one task: rows are ordered within
-    ``(highway, storage hour)`` blocks, and each block's first row takes the
-    last row of the highway's nearest earlier block from a per-block summary.
+    ``(highway, storage hour)`` blocks with the block boundary carried (see
+    :mod:`roadlens.operators.sequence`).
     """
     docs = documents(reports).where(F.col("unix_time").isNotNull())
-    docs = docs.withColumn("_blk", epoch_floor(stored_seconds(), bucket_seconds))
-    order = [F.col("stored_at"), F.col("_id")]
-    w = Window.partitionBy("highway", "_blk").orderBy(*order)
-    ranked = docs.select(
-        "highway", "_blk", "unix_time", "stored_at",
-        F.lag("unix_time").over(w).alias("_prev"), (F.row_number().over(w) == 1).alias("_first"),
-    )
-    last = docs.groupBy("highway", "_blk").agg(F.max_by("unix_time", F.struct(*order)).alias("_last"))
-    carry = last.select(
-        "highway", "_blk",
-        F.lag("_last").over(Window.partitionBy("highway").orderBy("_blk")).alias("_carry"))
-    joined = ranked.join(carry, ["highway", "_blk"], "left")
-    prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
+    block = epoch_floor(stored_seconds(), bucket_seconds)
+    ordered = with_previous(docs.select("highway", "_id", "unix_time", "stored_at"), ["highway"], block,
+                            ["stored_at", "_id"], ["unix_time"], prefix="_p_")
     delay = stored_seconds() - F.col("unix_time")
-    return joined.groupBy("highway", epoch_floor(F.col("unix_time"), 3600).alias("hour")).agg(
+    return ordered.groupBy("highway", epoch_floor(F.col("unix_time"), 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_if(delay > F.lit(late_after)).alias("late_reports"),
         F.max(delay).alias("max_delay"),
-        F.count_if(F.col("unix_time") < prev).alias("out_of_order"),
+        F.count_if(F.col("unix_time") < F.col("_p_unix_time")).alias("out_of_order"),
     )
 
 

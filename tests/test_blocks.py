@@ -30,3 +30,12 @@ def test_snapshot_with_one_tick_blocks(spark, odd):
     got = road.tick_snapshot(rep, block_ticks=1).collect()
     a, b = diff(got, _duck(odd, "tick_snapshot"))
     assert not a and not b
+
+
+def test_late_audit_with_one_second_blocks(spark, odd):
+    from roadlens.operators import quality
+
+    rep = spark.read.parquet(f"{odd}/position_reports.parquet")
+    got = quality.late_report_audit(rep, bucket_seconds=1).collect()
+    a, b = diff(got, _duck(odd, "late_report_audit"))
+    assert not a and not b
