@@ -30,6 +30,7 @@ from roadlens.functions.columns import event_time
 from roadlens.operators.kinematics import (
     MAX_SPEED, WINDOW_SIZE, WINDOW_SLIDE, kinematics_from_points, window_points,
 )
+from roadlens.operators import alerts
 from roadlens.operators.metrics import RSD
 from roadlens.operators.reports import usable
 from roadlens.sources import changes, wire
@@ -146,6 +147,25 @@ def kinematics_archive_job(source: DataFrame, out: str, checkpoint: str, trigger
     return _start(kin, checkpoint, trigger or {"processingTime": "1 second"}, path=out)
 
 
+def risk_summary_job(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                     heartbeats: DataFrame | None = None, size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE,
+                     max_speed: float = MAX_SPEED, late_after: float = LATE_AFTER) -> StreamingQuery:
+    """Per closed window: vehicle windows, speeders with their risk flag, and risky vehicles.
+
+    Ranking vehicles within a lane is an analytic window, which a stream
+    cannot evaluate directly.  In append mode every row of a window is
+    emitted in the same micro-batch (the watermark is global), so the
+    collision ranking and the summary run per batch on complete windows.
+    """
+    pts = window_points(timed(source, "stored_at", heartbeats, late_after), size, slide, EVENT, streaming=True)
+    kin = kinematics_from_points(pts, max_speed)
+
+    def summarise(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(alerts.risk_summary(alerts.collision_risk(batch), max_speed), out, batch_id)
+
+    return _start(kin, checkpoint, trigger or {"processingTime": "1 second"}, batch_fn=summarise)
+
+
 def provisional_speeding_alerts(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                                 size: int = WINDOW_SIZE, slide: int = WINDOW_SLIDE, max_speed: float = MAX_SPEED,
                                 late_after: float = LATE_AFTER) -> StreamingQuery:
