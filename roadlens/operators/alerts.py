@@ -185,3 +185,19 @@ def window_speed_quantiles(kin: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.count(F.lit(1)).alias("vehicles"), q.alias("_q"))
     return out.select("highway", "window_start", "window_end", "vehicles",
                       F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def speed_by_lane(kin: DataFrame) -> DataFrame:
+    """Measured vehicle windows, mean speed and share speeding per highway and current lane.
+
+    Shows whether traffic keeps to its lanes (faster traffic further left)
+    and which lanes carry the speeders.  The mean is rounded to nine
+    decimals, so it does not depend on summation order.
+    """
+    out = kin.where(F.col("speed").isNotNull()).groupBy("highway", "lane").agg(
+        F.count(F.lit(1)).alias("windows"),
+        F.avg("speed").alias("_mean"),
+        F.count_if(F.col("is_speeding")).alias("speeding"),
+    )
+    return out.select("highway", "lane", "windows", F.round("_mean", 9).alias("mean_speed"), "speeding",
+                      (F.col("speeding") / F.col("windows")).alias("share_speeding"))

@@ -109,6 +109,18 @@ def crash_suspects(trips: DataFrame, end: DataFrame, quiet: float = TRIP_GAP) ->
         "highway", "plate", "trip_start", "trip_end", "last_lane", "last_dist", "standstill")
 
 
+def lane_change_hotspots(points: DataFrame, band: int = 10) -> DataFrame:
+    """Lane changes within trips per highway and band of ``band`` cells, where traffic weaves.
+
+    A lane change is a consecutive report pair of one trip with different
+    lanes; it is placed at the later report's distance.
+    """
+    changes = points.where(F.col("prev_lane").isNotNull() & (F.col("prev_lane") != F.col("lane")))
+    start = (F.floor(F.col("dist") / F.lit(band)) * F.lit(band)).cast("int")
+    return changes.groupBy("highway", start.alias("band_start")).agg(
+        F.count(F.lit(1)).alias("changes"), F.count_distinct("plate").alias("vehicles"))
+
+
 def trip_time_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile duration of completed trips per highway."""
     done = trips.where(F.col("exited") & (F.col("trip_end") > F.col("trip_start")))

@@ -217,6 +217,11 @@ def window_speed_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return alerts.window_speed_quantiles(_kinematics(spark, base))
 
 
+def speed_by_lane(spark: SparkSession, base: str) -> DataFrame:
+    """Measured vehicle windows, mean speed and share speeding per highway and lane."""
+    return alerts.speed_by_lane(_kinematics(spark, base))
+
+
 # --- road state -------------------------------------------------------------
 
 def tick_snapshot(spark: SparkSession, base: str) -> DataFrame:
@@ -302,6 +307,11 @@ def crash_suspects(spark: SparkSession, base: str) -> DataFrame:
     return trips.crash_suspects(trips.trips_from_points(trips.trip_points(rep)), trips.end_of_data(rep))
 
 
+def lane_change_hotspots(spark: SparkSession, base: str) -> DataFrame:
+    """Lane changes within trips per highway and 10-cell band, to find where traffic weaves."""
+    return trips.lane_change_hotspots(_points(spark, base))
+
+
 def trip_time_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile travel time of completed trips per highway."""
     return trips.trip_time_quantiles(trips.vehicle_trips(_reports(spark, base)))
