@@ -4,9 +4,10 @@ Report rules, used by every per-vehicle operator: copies of a stored row
 (the same ``_id``) count once; rows with a null plate, time, lane or distance
 are skipped; highway and plate are exact, case-sensitive text.
 
-Copies are equal in every column, so deduplicating on ``(highway, plate,
-_id)`` is the same as deduplicating on ``_id``; per-vehicle operators use
-the wider key so the deduplication shares their clustering.
+Copies are equal in every column, so deduplicating on a wider key that
+includes ``_id`` (say vehicle, time block and ``_id``) is the same as
+deduplicating on ``_id``.  Deduplication is a map-side partial aggregate,
+so any number of copies collapse before a shuffle.
 """
 
 from __future__ import annotations
