@@ -22,7 +22,10 @@ otherwise ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,6 +44,24 @@ WATERMARK_MARGIN = 60
 EVENT = "event_time"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None) -> Iterator[int]:
+    """Starts new stateful queries with ``n`` state partitions (default: the cluster's parallelism).
+
+    A streaming query fixes its number of state partitions when its
+    checkpoint is created and keeps it across restarts; the session setting
+    is restored on exit.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append", path: str | None = None,
            batch_fn=None, name: str | None = None) -> StreamingQuery:
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
