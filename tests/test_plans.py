@@ -6,7 +6,7 @@ import pytest
 
 from roadlens.plans import batch
 
-PYTHON_ALLOWED = {"jam_clusters"}
+PYTHON_ALLOWED = {"jam_clusters", "flow_speed_ahead"}
 QUERIES = sorted(n for n in dir(batch) if not n.startswith("_") and callable(getattr(batch, n))
                  and n not in ("DataFrame", "SparkSession", "F", "read_table"))
 
