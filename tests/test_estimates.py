@@ -94,3 +94,14 @@ def test_dashboard_kpis(spark, sf001):
 def test_lane_shares_sum_to_one(spark, sf001):
     shares = batch.lane_usage_share(spark, sf001).groupBy("highway").agg(F.sum("share").alias("s")).toPandas()
     assert ((shares.s - 1).abs() < 1e-9).all()
+
+
+def test_window_speed_quantiles(spark, sf001):
+    kin = batch.vehicle_kinematics(spark, sf001).where("speed is not null").toPandas()
+    got = batch.window_speed_quantiles(spark, sf001).toPandas()
+    groups = {k: g["speed"].tolist() for k, g in kin.groupby(["highway", "window_start"])}
+    assert len(got) == len(groups)
+    for row in got.itertuples():
+        values = groups[(row.highway, row.window_start)]
+        assert row.vehicles == len(values) and row.window_end == row.window_start + 30
+        assert _rank_ok(values, row.p50, 0.5) and _rank_ok(values, row.p90, 0.9)
