@@ -18,6 +18,10 @@ Heartbeats: a quiet stream never advances its watermark, so its last
 windows never close.  Jobs with windows accept an optional ``heartbeats``
 stream of ``unix_time`` values; each one moves event time forward and is
 otherwise ignored.
+
+State: a new job fixes its number of state partitions from the session when
+its checkpoint is created; start it inside :func:`state_partitions` to size
+that to the cluster rather than to a batch-tuned shuffle setting.
 """
 
 from __future__ import annotations
