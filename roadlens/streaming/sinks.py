@@ -9,8 +9,10 @@ no earlier output is ever deleted.
 - :func:`read_appended` reads all batches back as one table.
 - :func:`read_snapshot` reads the newest complete batch: a table that is
   replaced on every batch, never appended to.
-- :func:`read_upserted` merges an upsert log on read: per key, the row of
-  the latest batch (then the greatest ``order`` columns) wins.
+- :func:`read_upserted` merges an upsert log on read: per key, the row
+  greatest by the chosen columns (by default the latest batch) wins.
+- :func:`compact_upserts` writes that merged state as a base table, so
+  reads can skip the batches it covers.
 """
 
 from __future__ import annotations
@@ -59,19 +61,45 @@ def read_appended_with_batch(spark: SparkSession, path: str, schema=None) -> Dat
     return kept.drop(ATTEMPT_COL, "_newest")
 
 
+def _merge(df: DataFrame, keys: list[str], by: list[str]) -> DataFrame:
+    cols = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(
+        F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in by])).alias("_row")).select(*keys, "_row.*")
+
+
 def read_upserted(spark: SparkSession, path: str, keys: list[str], by: list[str] | None = None,
-                  schema=None, keep=None) -> DataFrame:
+                  schema=None, keep=None, base: str | None = None) -> DataFrame:
     """Merge-on-read view of an upsert log: one row per key.
 
     Per key the row greatest by ``by`` wins (default: the latest batch).
     ``keep`` is an optional Column; keys whose winning row fails it are
-    treated as deleted.
+    treated as deleted.  ``base`` is a table written by
+    :func:`compact_upserts`; only log batches after it are read.
     """
-    df = read_appended_with_batch(spark, path, schema)
     by = by or [BATCH_COL]
-    cols = [c for c in df.columns if c not in keys and c != BATCH_COL]
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in by])).alias("_row")).select(*keys, "_row.*")
+    log = read_appended_with_batch(spark, path, schema)
+    if base is not None:
+        compacted = spark.read.parquet(base)
+        upto = compacted.agg(F.max(BATCH_COL)).scalar()
+        log = compacted.unionByName(log.where(F.col(BATCH_COL) > upto))
+    latest = _merge(log, keys, by).drop(BATCH_COL)
     if keep is not None:
         latest = latest.where(keep)
     return latest
+
+
+def compact_upserts(spark: SparkSession, path: str, keys: list[str], out: str, by: list[str] | None = None,
+                    base: str | None = None) -> None:
+    """Writes the merged state of an upsert log (and an earlier base) as a new base table.
+
+    The winning row of every key is kept with its batch id, deleted keys
+    included, so later reads with ``base=out`` give the same view while
+    skipping the compacted batches.  Nothing is removed; ``out`` must be new.
+    """
+    by = by or [BATCH_COL]
+    log = read_appended_with_batch(spark, path)
+    if base is not None:
+        compacted = spark.read.parquet(base)
+        upto = compacted.agg(F.max(BATCH_COL)).scalar()
+        log = compacted.unionByName(log.where(F.col(BATCH_COL) > upto))
+    _merge(log, keys, by).write.mode("errorifexists").parquet(out)

@@ -134,3 +134,16 @@ def test_archive_reads_back(spark, smoke):
     assert spark.read.parquet(f"{root}/quarantine").count() == docs.where("unix_time is null").count()
     one_day = back.where((F.col("event_date") == "2026-03-02") & (F.col("highway") == "Highway 7"))
     assert "PartitionFilters" in one_day._jdf.queryExecution().executedPlan().toString()
+
+
+def test_compacted_upserts_read_the_same(spark, staged):
+    stage_root, rep = staged
+    root = fresh_path(spark, "compact_test")
+    keys, by = ["_id"], ["stored_at", sinks.BATCH_COL]
+    sinks.write_batch(rep.limit(300), f"{root}/log", 0)
+    sinks.write_batch(rep.limit(600), f"{root}/log", 1)
+    sinks.compact_upserts(spark, f"{root}/log", keys, f"{root}/base", by=by)
+    sinks.write_batch(rep, f"{root}/log", 2)
+    plain = sinks.read_upserted(spark, f"{root}/log", keys, by=by).select(*rep.columns)
+    based = sinks.read_upserted(spark, f"{root}/log", keys, by=by, base=f"{root}/base").select(*rep.columns)
+    assert _rows(plain) == _rows(based) == _rows(rep.dropDuplicates(["_id"]))
