@@ -36,3 +36,15 @@ def test_kpi_snapshot(spark):
 def test_sample_fraction(spark):
     est = metrics.sample_fraction(spark, 200_000).collect()[0].estimate
     assert abs(est - 3.14159) < 0.05
+
+
+def test_stream_table_reads_a_folder_table(spark, smoke):
+    from roadlens.sources.tables import read_table, stream_table
+
+    root = fresh_path(spark, "folder_table")
+    read_table(spark, smoke, "highways").repartition(3).write.parquet(f"{root}/highways.parquet")
+    stream = stream_table(spark, root, "highways", max_files_per_trigger=1)
+    q = stream.writeStream.format("parquet").option("path", f"{root}/out").option(
+        "checkpointLocation", f"{root}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.read.parquet(f"{root}/out").count() == read_table(spark, smoke, "highways").count()
