@@ -36,6 +36,7 @@ def test_encode_then_decode(spark, reports):
 @given(st.integers(min_value=-5, max_value=9), st.integers(min_value=0, max_value=100),
        st.sampled_from([1.0, 2.0, 2.5]))
 def test_constant_velocity(spark, cells_per_report, start, interval):
+    # A made-up vehicle moving at constant speed.
     t0 = 1704067200.0
     rows = [(f"{i:024x}", "H", "CONSTNT", True, t0 + i * interval, 1, start + i * cells_per_report, None) for i in range(12)]
     kin = kinematics.vehicle_kinematics(spark.createDataFrame(rows, POSITION_REPORTS)).collect()

@@ -25,6 +25,7 @@ def test_console_sink_runs(spark, smoke):
 
 
 def test_kpi_snapshot(spark):
+    # Made-up count snapshots for the test.
     highways = spark.createDataFrame([(1, 48)], "_id int, count bigint")
     vehicles = spark.createDataFrame([], "_id int, count bigint")
     row = metrics.kpi_snapshot(spark, highways, vehicles, "2026-03-02 07:45:08").collect()[0]
