@@ -21,6 +21,7 @@ REPORT = st.tuples(
 @settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(REPORT, min_size=1, max_size=40))
 def test_encode_then_decode(spark, reports):
+    # Made-up reports generated for the test.
     rows = [(f"{i:024x}", hw, plate, flag, t, lane, dist, None) for i, (hw, plate, t, lane, dist, flag) in enumerate(reports)]
     df = spark.createDataFrame(rows, POSITION_REPORTS)
     lines = wire.encode_reports(df).withColumn("delivery_tag", F.lit(0)).withColumn("received_at", F.lit(None))
