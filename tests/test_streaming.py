@@ -147,3 +147,32 @@ def test_compacted_upserts_read_the_same(spark, staged):
     plain = sinks.read_upserted(spark, f"{root}/log", keys, by=by).select(*rep.columns)
     based = sinks.read_upserted(spark, f"{root}/log", keys, by=by, base=f"{root}/base").select(*rep.columns)
     assert _rows(plain) == _rows(based) == _rows(rep.dropDuplicates(["_id"]))
+
+
+def test_late_report_is_dropped_and_windows_emitted_once(spark):
+    """Batches at +31 s and +32 s, then +200 s, then a report for +33 s that arrives late."""
+    import datetime as dt
+
+    root = fresh_path(spark, "late_test")
+    t0 = 1704067200.0
+
+    def batch(name, plate, offset, stored_offset):
+        # Made-up report for the test.
+        stored = dt.datetime.fromtimestamp(t0 + stored_offset, tz=dt.timezone.utc).replace(tzinfo=None)
+        row = (f"{name:0>24}", "Highway 1", plate, True, t0 + offset, 0, int(offset), stored)
+        spark.createDataFrame([row], POSITION_REPORTS).coalesce(1).write.parquet(f"{root}/in/{name}")
+
+    beats = _heartbeats(spark, root)
+    for name, plate, offset, stored in (("a", "AAAAAAA", 31, 31), ("b", "AAAAAAA", 32, 32),
+                                        ("c", "BBBBBBB", 200, 200), ("d", "AAAAAAA", 33, 201)):
+        batch(name, plate, offset, stored)
+        jobs.speeding_analysis_job(_source(spark, f"{root}/in/*"), f"{root}/out", f"{root}/ck", NOW, beats).awaitTermination()
+        jobs.kinematics_archive_job(_source(spark, f"{root}/in/*"), f"{root}/kin", f"{root}/ck2", NOW, beats).awaitTermination()
+    _beat(spark, root)
+    jobs.speeding_analysis_job(_source(spark, f"{root}/in/*"), f"{root}/out", f"{root}/ck", NOW, beats).awaitTermination()
+    jobs.kinematics_archive_job(_source(spark, f"{root}/in/*"), f"{root}/kin", f"{root}/ck2", NOW, beats).awaitTermination()
+    got = {r.window_start - t0: r.vehicle_count for r in spark.read.parquet(f"{root}/out").collect()}
+    assert sorted(got) == [15, 30, 180, 195]
+    assert got[15] == 1 and got[30] == 1
+    archived = spark.read.parquet(f"{root}/kin").where(F.col("plate") == "AAAAAAA").collect()
+    assert {r.window_start - t0: r.n_points for r in archived} == {15: 2, 30: 2}
