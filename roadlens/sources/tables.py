@@ -47,14 +47,6 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     return reader.parquet(stream_path(table_path(base, name)))
 
 
-def stream_folder(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of files holding rows of table ``name`` as a stream."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def stream_inferred(spark: SparkSession, path: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
     """Read a feed as a stream without a declared schema.
 
