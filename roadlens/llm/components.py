@@ -1,0 +1,35 @@
+"""Connected components of a graph of any size, with joins and partial aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadlens.llm.tables import saved
+
+
+def components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """``(node, root)`` for each node of an edge: ``root`` is the smallest node of its component.
+
+    Alternating large-star and small-star steps hook every node to the
+    smallest node it can see, so long chains shrink in logarithmically many
+    steps.  A node with very many edges only meets partial minima and a join
+    that Spark can split.
+    """
+    links = saved(edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+                  .where("u <> v").distinct(), "edges")
+    state = None
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.explode(F.array(
+            F.struct("u", F.col("m").alias("v")), F.struct(F.col("v").alias("u"), F.col("m").alias("v")))).alias("e"))
+        links = saved(small.select("e.*").where("u <> v").distinct(), "edges")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == state:
+            break
+        state = now
+    return links.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
+        links.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
