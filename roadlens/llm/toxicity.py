@@ -236,3 +236,17 @@ def toxic_spans(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col).mapInArrow(score, f"`{id_col}` {kind}, score double, spans array<struct<start:long,end:long>>")
+
+
+def keep_clean(docs: DataFrame, model: Model, text_col: str = "text", reject: float = REJECT) -> DataFrame:
+    """The rows of ``docs`` whose text scores below ``reject``, unchanged, in one pass and without a shuffle."""
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = wordhash.utf8(batch.column(place))
+            for i, j in wordhash.slices(bounds):
+                p = 1 / (1 + np.exp(-document_features(evidence(model, data, bounds[i:j + 1])[0]) @ model.document))
+                yield batch.slice(i, j - i).filter(pa.array(p < reject))
+
+    return docs.mapInArrow(keep, docs.schema)
