@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontamination, mixing, near_duplicates, personal_data, token_counts, token_files, toxicity
+from roadlens.llm import decontamination, mixing, near_duplicates, personal_data, repeats, token_counts, token_files, toxicity
 from roadlens.llm.tables import read
 
 #: The end-of-document id appended by :func:`token_id_files`.
@@ -72,3 +72,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["base"])
     counts = [F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is left without passages that occur more than once, with a hash of the rest."""
+    rest = repeats.remove_repeats(read(spark, folder, "documents"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
