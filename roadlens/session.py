@@ -45,9 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     registered as the checkpoint folder; on a cluster a missing setting is an
     error, because a machine-local folder would not survive executor loss.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if base:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(base)
@@ -56,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     base = tempfile.mkdtemp(prefix="roadlens-")
-    spark.conf.set("spark.checkpoint.dir", base)
     spark.sparkContext.setCheckpointDir(base)
     return base
 
