@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from roadlens.llm import wordhash
 from roadlens.llm.tables import saved
 
-LENGTH, GRAM = 200, 32
+LENGTH, GRAM = 200, 64
 SPAN = LENGTH - GRAM + 1
 PLACE = 24
 SEGMENT = 1 << 20
@@ -110,14 +110,14 @@ def suffixes(texts: DataFrame) -> DataFrame:
                 lengths = last - first + 1
                 start = np.repeat(first - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
                 sums = running_hashes(part)
-                lead = np.zeros(len(start), np.uint64)
-                for i in range(8):
-                    lead = (lead << np.uint64(8)) | part[start + i]
+                lead = np.zeros(len(start), np.uint32)
+                for i in range(4):
+                    lead = (lead << np.uint32(8)) | part[start + i]
                 n = len(start)
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.full(n, row))), batch.column(1).take(pa.array(np.full(n, row))), pa.array(start.astype(np.int32)),
-                                                  pa.array(lead.view(np.int64)), pa.array(hashed(sums, start, start + LENGTH).view(np.int64))], ["id", "digest", "start", "lead", "name"])
+                                                  pa.array(lead.view(np.int32)), pa.array(hashed(sums, start, start + LENGTH).view(np.int64))], ["id", "digest", "start", "lead", "name"])
 
-    return texts.mapInArrow(cut, "id long, digest int, start int, lead long, name long")
+    return texts.mapInArrow(cut, "id long, digest int, start int, lead int, name long")
 
 
 def repeated_suffixes(found: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def repeated_suffixes(found: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*held.columns, pa.array([known])], [*held.schema.names, "like"])
 
     ordered = found.repartitionByRange("lead", "name", "start", "id").sortWithinPartitions("lead", "name")
-    marked = saved(ordered.mapInArrow(compare, "id long, digest int, start int, lead long, name long, like boolean"), "suffixes")
+    marked = saved(ordered.mapInArrow(compare, "id long, digest int, start int, lead int, name long, like boolean"), "suffixes")
     # Two rows of each range at most are left to compare, with all edges.
     lone = marked.where("not like")
     ends = marked.join(F.broadcast(lone.select("lead", "name").distinct()), ["lead", "name"]).groupBy("lead", "name").agg(F.count("*").alias("n")).where("n > 1")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.session import fresh_path
@@ -13,7 +15,13 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once under the shared folder and read back, which cuts its lineage."""
+    """``df`` written once under the shared folder and read back, which cuts its lineage.
+
+    Spark deletes the shuffle files of finished steps when the driver collects
+    its garbage, which can take long on its own; so this asks for it.
+    """
     path = fresh_path(df.sparkSession, label)
     df.write.parquet(path)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
