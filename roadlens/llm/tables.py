@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import gc
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.session import fresh_path
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
@@ -17,11 +17,14 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def saved(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once under the shared folder and read back, which cuts its lineage.
 
-    Spark deletes the shuffle files of finished steps when the driver collects
-    its garbage, which can take long on its own; so this asks for it.
+    Its shuffle files are deleted at once, not when the driver next happens to
+    collect its garbage.
     """
-    path = fresh_path(df.sparkSession, label)
-    df.write.parquet(path)
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    path, conf = fresh_path(df.sparkSession, label), df.sparkSession.conf
+    before = conf.get(CLEANUP, "false")
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
