@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from roadlens.llm import wordhash
 
 #: At most so many labelled documents of each class are fitted on.
-SAMPLE = 2000
+SAMPLE = 1000
+#: At most so many chains of these documents train the chain's weights.
+CHAINS = 8000
 #: Words per chain; longer texts are cut into as many chains as they need.
 LENGTH = 32
 #: A seed word has so many different words before it in toxic documents (at least, and
@@ -166,9 +168,11 @@ def fit(texts: list[str], toxic: np.ndarray, weights: np.ndarray, steps: int = 1
     words = seeds(hashes, counts, toxic)
     model = Model(words, np.zeros((len(words) + 1, 2)), np.zeros((2, 2)), np.zeros((2, 2)), np.zeros(2), np.zeros(3))
     found = model.features(hashes)
+    del hashes
     at, real, text = chains(found, counts)
     x = np.where(real, found[at], 0)
-    chosen = np.flatnonzero(x.any(axis=1) | (np.arange(len(x)) % 50 == 0))[:20_000]
+    chosen = np.flatnonzero(x.any(axis=1) | (np.arange(len(x)) % 50 == 0))
+    chosen = np.random.default_rng(5).permutation(chosen)[:CHAINS]
     if len(chosen):
         x, real, y = x[chosen], real[chosen], ((x[chosen] > 0) & (toxic[text[chosen]] == 1)[:, None]).astype(int)
         target = np.eye(2)[y] * real[..., None]
@@ -189,7 +193,8 @@ def fit(texts: list[str], toxic: np.ndarray, weights: np.ndarray, steps: int = 1
                 mean += 0.1 * (g - mean)
                 square += 0.01 * (g * g - square)
                 getattr(model, k)[...] += 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-9)
-    held = document_features(evidence(model, data, bounds)[0])
+    parts = [evidence(model, data, bounds[i:j + 1])[0] for i, j in wordhash.slices(bounds, wordhash.SEGMENT)]
+    held = document_features(np.concatenate([np.zeros((0, 2)), *parts]))
     for _ in range(30):
         p = 1 / (1 + np.exp(-held @ model.document))
         curve = (held * (weights * p * (1 - p))[:, None]).T @ held + 1e-2 * np.eye(3)
