@@ -77,6 +77,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     weighed = known.join(shared, "shingle").groupBy("item", "length", "shingle").agg(F.first("items").alias("items"))
     items = items.join(weighed.groupBy("item").agg(F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("shingles")), "item")
     items = items.select("item", simhash(F.col("words")).alias("item_print"), "shingles")
+    # Written, so that Spark doesn't work out a fingerprint anew for each of its blocks.
+    items = saved(items, "items")
     places = known.select("shingle", "at", "length").distinct()
     places = F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
 
@@ -85,9 +87,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     begin = F.greatest(F.lit(0), F.least(F.col("i") - F.col("at"), F.size("words") - F.col("length")))
     windows = runs.join(places, "shingle").select("id", begin.alias("start"), "length", "words").select(
         "id", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window")).distinct()
-    windows = saved(windows, "windows")
+    prints = saved(windows.select("*", simhash(F.col("window")).alias("print")), "windows")
 
-    prints = windows.select("*", simhash(F.col("window")).alias("print"))
     met = prints.select("*", F.explode(blocks(F.col("print"), near=False)).alias("block")).join(
         items.select("*", F.explode(blocks(F.col("item_print"), near=True)).alias("block")), "block").where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)

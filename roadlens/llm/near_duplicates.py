@@ -28,6 +28,9 @@ SLOTS = 1 << 14
 #: Of the samples, so many agree for all but 2 in 10,000 pairs at the similarity sought.
 LEAST_EQUAL = 15
 VARIATES = 1 << 16
+#: Members unlike their bucket's head meet again in so many smaller buckets.  A similar pair shares
+#: about five buckets, each of which brings it together again with a chance of seven in eight.
+FURTHER = 3
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,8 +137,9 @@ def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: fl
     The members of a bucket are compared with one of them, the head: the
     one with the most neighbours, likely the text the others were copied
     from.  Members unlike their head go on to the next pass among themselves,
-    in buckets that must agree in one more band, until none shares a bucket.
-    So a bucket never yields all its pairs, and no member is given up.
+    in buckets that must agree in one more band, until no bucket holds members
+    of two groups.  So a bucket never yields all its pairs, and no member is
+    given up while a link could still join two groups.
     """
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("samples", i * ROWS + 1, ROWS)))
     members = signed.where("samples is not null").select("id", "samples", bands.alias("bands"))
@@ -157,19 +161,24 @@ def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: fl
         close = pairs.join(side, "id").join(side.toDF("head", "others"), "head").where(agree >= LEAST_EQUAL).select("id", "head")
         linked = saved(similar_pairs(close, texts, weights, threshold), "links")
         found = linked if found is None else found.unionByName(linked)
-        apart = meeting.join(linked, ["id", "head"], "left_anti").join(members.select("id", "bands"), "id")
-        more = F.transform(F.array_except("bands", "key"), lambda band: F.array_sort(F.array_append("key", band)))
+        roots = found.groupBy("id").agg(F.min("head").alias("root"))
+        apart = meeting.join(linked, ["id", "head"], "left_anti").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        mixed = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+        apart = saved(apart.join(mixed, "key", "left_semi").select("key", "id", "rank"), "apart").join(members.select("id", "bands"), "id")
+        # The key picks the further bands, so members that share them meet again.
+        others = F.array_except("bands", "key")
+        some = F.slice(F.concat(others, others), F.pmod(F.xxhash64("key"), F.greatest(F.size(others), F.lit(1))).cast("int") + 1, F.least(F.size(others), F.lit(FURTHER)))
+        more = F.transform(some, lambda band: F.array_sort(F.array_append("key", band)))
         entries = apart.select("id", "rank", F.explode(F.when(F.size(more) > 0, more).otherwise(F.array("key"))).alias("key")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     threshold: float = SIMILARITY) -> DataFrame:
-    """``(id, class_id, n_links)`` for each document id: the smallest id of its group of near copies.
+    """``(id, class_id)`` for each document id: the smallest id of its group of near copies.
 
     Documents with equal texts, and those linked by a weighted Jaccard
-    similarity of ``threshold`` or more, form a group.  ``n_links`` counts the
-    verified links of the document's text.  A null text counts as empty; texts
-    without words only match equal texts.  Rows with a null id are left out,
+    similarity of ``threshold`` or more, form a group.  A null text counts as
+    empty; texts without words only match equal texts.  Rows with a null id are left out,
     repeated ids give one row (the smallest class of their texts).
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id is not null")
@@ -180,7 +189,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = firsts.groupBy("id").agg(F.max("samples").alias("samples"))
     edges = saved(links(firsts, rows, weights, threshold).distinct(), "edges")
     roots = components(edges, "id", "head")
-    degree = edges.select(F.explode(F.array("id", "head")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
-    classes = signed.groupBy("digest").agg(F.min("id").alias("node")).join(roots, "node", "left").join(degree, "node", "left")
+    classes = signed.groupBy("digest").agg(F.min("id").alias("node")).join(roots, "node", "left")
     return signed.select("id", "digest").join(classes, "digest").groupBy("id").agg(
-        F.min(F.coalesce("root", "node")).alias("class_id"), F.max(F.coalesce("n_links", F.lit(0))).alias("n_links")).withColumnRenamed("id", id_col)
+        F.min(F.coalesce("root", "node")).alias("class_id")).withColumnRenamed("id", id_col)
