@@ -87,17 +87,18 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     begin = F.greatest(F.lit(0), F.least(F.col("i") - F.col("at"), F.size("words") - F.col("length")))
     windows = runs.join(places, "shingle").select("id", begin.alias("start"), "length", "words").select(
         "id", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window")).distinct()
-    prints = saved(windows.select("*", simhash(F.col("window")).alias("print")), "windows")
+    own = F.array_distinct(shingles(F.col("window")))
+    prints = saved(windows.select("id", "start", F.size("window").alias("length"), simhash(F.col("window")).alias("print"), own.alias("own")), "windows")
 
     met = prints.select("*", F.explode(blocks(F.col("print"), near=False)).alias("block")).join(
         items.select("*", F.explode(blocks(F.col("item_print"), near=True)).alias("block")), "block").where(
         F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    own = F.array_distinct(shingles(F.col("window")))
     both = F.filter("shingles", lambda s: F.array_contains("own", s["shingle"]))
+
     def weight(found: Column) -> Column:
         return F.aggregate(found, F.lit(0.0), lambda total, s: total + s["weight"])
 
-    measured = met.select("id", "item", "start", F.size("window").alias("length"), "shingles", own.alias("own")).select(
+    measured = met.select(
         "id", "item", "start", "length", weight(both).alias("shared"), weight(F.col("shingles")).alias("whole"),
         (F.size("own") - F.size(both)).alias("others"))
     similarity = 2 * F.col("shared") / (F.col("whole") + F.col("shared") + F.col("others"))
