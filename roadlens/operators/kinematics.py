@@ -114,8 +114,8 @@ def kinematics_from_points(points: DataFrame, max_speed: float = MAX_SPEED, risk
         F.col("p1.dist").alias("dist"),
         F.col("p1.lane").alias("lane"),
         delta.alias("delta_time"),
-        safe_div(F.col("p1.dist") - F.col("p2.dist"), delta).alias("speed"),
-        safe_div(F.col("p2.dist") - F.col("p3.dist"), F.col("p2.unix_time") - F.col("p3.unix_time")).alias("prev_speed"),
+        safe_div(F.col("p1.dist").cast("double") - F.col("p2.dist"), delta).alias("speed"),
+        safe_div(F.col("p2.dist").cast("double") - F.col("p3.dist"), F.col("p2.unix_time") - F.col("p3.unix_time")).alias("prev_speed"),
     )
     accel = speeds.withColumn("acceleration", safe_div(F.col("speed") - F.col("prev_speed"), F.col("delta_time")))
     return accel.select(

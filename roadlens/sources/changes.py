@@ -24,7 +24,8 @@ DOCUMENT = T.StructType([
 ])
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
-_WHOLE = r"^[+-]?[0-9]+(\.0*)?$"
+_WHOLE = r"^[+-]?[0-9]+(\.0*)?\z"
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def envelope(body: Column) -> Column:
@@ -42,12 +43,12 @@ def has_document(env: Column) -> Column:
 
 def _whole(txt: Column) -> Column:
     num = txt.try_cast("double")
-    return F.when(txt.rlike(_WHOLE) & (F.abs(num) <= F.lit(2147483647.0)), num.cast("int"))
+    return F.when(txt.rlike(_WHOLE) & num.between(-2147483648.0, 2147483647.0), num.cast("int"))
 
 
 def _finite(txt: Column) -> Column:
     num = F.trim(txt).try_cast("double")
-    return F.when(F.abs(num) < F.lit(float("inf")), num)
+    return F.when(F.trim(txt).rlike(_NUMBER) & (F.abs(num) < F.lit(float("inf"))), num)
 
 
 def typed_document(doc_text: Column) -> Column:

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 # Checks in the order they are applied; the first failing one is the reason.
 REJECT_REASONS = ["fields", "highway", "plate", "unix_time", "lane", "dist", "in_lane"]
 
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_WHOLE = r"^ *[+-]?[0-9]+ *$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_WHOLE = r"^ *[+-]?[0-9]+ *\z"
 
 
 def _field(parts: Column, i: int) -> Column:
