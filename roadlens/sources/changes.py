@@ -1,9 +1,9 @@
 """Change-feed events of the position store, as JSON text.
 
-The envelope is parsed once with ``fullDocument`` kept as raw JSON text, so a
-body is valid when Spark's JSON reader accepts it and a document is present
-when that text is an object.  Document fields are read as text and typed
-here: a number written as a JSON number or as text gives the same value.
+A body counts when it is one JSON object and nothing else: no single quotes,
+no text after it, no key twice in one object.  ``fullDocument`` counts when it
+is an object itself.  Document fields are read as text and typed here: a number
+written as a JSON number or as text gives the same value.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 ENVELOPE = T.StructType([
     T.StructField("operationType", T.StringType()),
     T.StructField("fullDocument", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 DOCUMENT = T.StructType([
@@ -23,22 +22,12 @@ DOCUMENT = T.StructType([
     for name in ["_id", "highway", "plate", "in_lane", "unix_time", "lane", "dist"]
 ])
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 _WHOLE = r"^[+-]?[0-9]+(\.0*)?\z"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
-def envelope(body: Column) -> Column:
-    return F.from_json(body, ENVELOPE, _JSON_OPTIONS)
-
-
-def is_valid(env: Column) -> Column:
-    """True when the body is valid JSON (an object)."""
-    return env.isNotNull() & env["_corrupt"].isNull()
-
-
 def has_document(env: Column) -> Column:
-    return is_valid(env) & F.ltrim(env["fullDocument"]).startswith("{")
+    return env["fullDocument"].isNotNull()
 
 
 def _whole(txt: Column) -> Column:
@@ -67,16 +56,24 @@ def typed_document(doc_text: Column) -> Column:
 
 
 def parse_events(events: DataFrame) -> DataFrame:
-    """Adds ``_env`` (the parsed envelope) and ``op`` (operation or 'invalid')."""
-    env = envelope(F.col("body"))
-    return (
-        events.withColumn("_env", env)
-        .withColumn(
-            "op",
-            F.when(is_valid(F.col("_env")) & F.col("_env.operationType").isNotNull(), F.col("_env.operationType"))
-            .otherwise(F.lit("invalid")),
-        )
+    """Adds ``_env`` and ``op`` (the operation, or 'invalid').
+
+    ``_env`` holds ``operationType`` and, if it is an object, the text of
+    ``fullDocument``; both are null for an invalid body.
+    """
+    # The parser stops at the end of the first value.  Text after it can't continue both an object and a list.
+    body = F.col("body")
+    read = events.withColumn("_json", F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))).withColumn(
+        "_listed", F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))).withColumn(
+        "_fields", F.from_json(body, ENVELOPE))
+    valid = body.rlike(r"^\s*\{") & F.col("_json").isNotNull() & F.col("_listed").isNotNull()
+    document = F.schema_of_variant(F.try_variant_get("_json", "$.body.fullDocument", "variant"))
+    env = F.struct(
+        F.when(valid, F.col("_fields.operationType")).alias("operationType"),
+        F.when(valid & document.startswith("OBJECT"), F.col("_fields.fullDocument")).alias("fullDocument"),
     )
+    return read.withColumn("_env", env).drop("_json", "_listed", "_fields").withColumn(
+        "op", F.coalesce(F.col("_env.operationType"), F.lit("invalid")))
 
 
 def unwrap_events(events: DataFrame, keep: tuple[str, ...] = ("change_seq",)) -> DataFrame:
@@ -85,9 +82,3 @@ def unwrap_events(events: DataFrame, keep: tuple[str, ...] = ("change_seq",)) ->
     return parsed.select(*keep, typed_document(F.col("_env.fullDocument")).alias("_doc")).select(
         *keep, "_doc._id", "_doc.highway", "_doc.plate", "_doc.in_lane", "_doc.unix_time", "_doc.lane", "_doc.dist",
     )
-
-
-def skip_reason(parsed: DataFrame) -> Column:
-    """Why an event gives no row: its operation type, or 'invalid'."""
-    return F.when(~is_valid(F.col("_env")), F.lit("invalid")).otherwise(
-        F.coalesce(F.col("_env.operationType"), F.lit("invalid")))

@@ -9,15 +9,16 @@ once, so no row is lost or written twice.
 Lateness: a report is late when it reached the store (``stored_at``, or the
 queue's ``received_at``) more than ``late_after`` seconds after its own
 time; late reports are skipped by an explicit filter, so results do not
-depend on how the stream is cut into batches.  The watermark runs
-``WATERMARK_MARGIN`` seconds behind the late rule, so a report that is not
-late is never dropped by state eviction as long as the source delivers rows
-in store order.
+depend on how the stream is cut into batches.  Windows close by arrival
+time, not by the senders' clocks: a sender whose clock runs ahead closes
+nobody's windows.  The watermark runs ``WATERMARK_MARGIN`` seconds behind the
+late rule, so a report that is not late is never dropped by state eviction
+as long as the source delivers rows in store order, give or take the margin.
 
 Heartbeats: a quiet stream never advances its watermark, so its last
 windows never close.  Jobs with windows accept an optional ``heartbeats``
-stream of ``unix_time`` values; each one moves event time forward and is
-otherwise ignored.
+stream of ``unix_time`` values; each one moves the arrival clock forward and
+is otherwise ignored.
 
 State: a new job fixes its number of state partitions from the session when
 its checkpoint is created; start it inside :func:`state_partitions` to size
@@ -46,6 +47,20 @@ from roadlens.streaming import sinks
 LATE_AFTER = 60.0
 WATERMARK_MARGIN = 60
 EVENT = "event_time"
+CLOCK = "_arrival_clock"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Starts new stateful queries with their state on disk, for state that grows with the stream."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, DISK_STATE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 @contextmanager
@@ -76,8 +91,8 @@ def _start(df: DataFrame, checkpoint: str, trigger: dict, mode: str = "append",
     return writer.format("parquet").option("path", path).start()
 
 
-def watermark_delay(late_after: float = LATE_AFTER) -> str:
-    return f"{int(late_after) + WATERMARK_MARGIN} seconds"
+def watermark_seconds(late_after: float = LATE_AFTER) -> int:
+    return int(late_after) + WATERMARK_MARGIN
 
 
 def not_late(arrived: Column, late_after: float = LATE_AFTER) -> Column:
@@ -86,23 +101,32 @@ def not_late(arrived: Column, late_after: float = LATE_AFTER) -> Column:
     return F.coalesce(arrived_s - F.col("unix_time") <= F.lit(late_after), F.lit(True))
 
 
-def with_heartbeats(stream: DataFrame, heartbeats: DataFrame | None) -> DataFrame:
-    """Adds heartbeat rows (only ``unix_time`` set) to a stream of reports."""
+def with_heartbeats(stream: DataFrame, heartbeats: DataFrame | None, arrived_col: str) -> DataFrame:
+    """Adds heartbeat rows (only ``unix_time`` and the arrival time set) to a stream of reports."""
     if heartbeats is None:
         return stream
+    beat = {"unix_time": F.col("unix_time"), arrived_col: event_time(F.col("unix_time"))}
     beats = heartbeats.select(*[
-        F.col("unix_time").cast("double").alias(f.name) if f.name == "unix_time"
-        else F.lit(None).cast(f.dataType).alias(f.name)
-        for f in stream.schema.fields
+        beat.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in stream.schema.fields
     ])
     return stream.unionByName(beats)
 
 
 def timed(stream: DataFrame, arrived_col: str, heartbeats: DataFrame | None, late_after: float) -> DataFrame:
-    """Non-late reports with event time and watermark; heartbeats included."""
-    fresh = stream.where(not_late(F.col(arrived_col), late_after))
-    fresh = with_heartbeats(fresh, heartbeats)
-    return fresh.withColumn(EVENT, event_time(F.col("unix_time"))).withWatermark(EVENT, watermark_delay(late_after))
+    """Non-late reports with event time, under a watermark that follows their arrival; heartbeats included.
+
+    The watermark observes the arrival time.  The event time carries the
+    watermark's column metadata, so windows over it close by that clock.
+    Event time refers to the clock, which keeps filters on it above the
+    watermark, where heartbeats have been seen.
+    """
+    start = F.timestamp_seconds(F.lit(0))
+    fresh = with_heartbeats(stream.where(not_late(F.col(arrived_col), late_after)), heartbeats, arrived_col)
+    clocked = fresh.withColumn(CLOCK, F.greatest(F.col(arrived_col), start)).withWatermark(
+        CLOCK, f"{watermark_seconds(late_after)} seconds")
+    event = F.when(F.col(CLOCK) >= start, event_time(F.col("unix_time")))
+    return clocked.select(*fresh.columns, event.alias(
+        EVENT, metadata={"spark.watermarkDelayMs": 1000 * watermark_seconds(late_after)}))
 
 
 def _window_summary(kin: DataFrame, max_speed: float) -> DataFrame:
@@ -135,20 +159,26 @@ def to_console(df: DataFrame, trigger: dict | None = None, mode: str = "append",
 # --- running counts -----------------------------------------------------------
 
 def running_counts_job(source: DataFrame, out: str, checkpoint: str, columns: dict[str, str],
-                       trigger: dict | None = None, rsd: float = RSD, key: int | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, rsd: float = RSD, key: int | None = None,
+                       keep: int = 60) -> StreamingQuery:
     """Approximate distinct counts from the start of the stream, replaced after every batch.
 
     ``columns`` maps output names to counted columns.  State is one sketch
     per count, kept in the checkpoint, so counts survive restarts.  With
-    ``key`` the snapshot row carries ``_id = key``.
+    ``key`` the snapshot row carries ``_id = key``.  Of the snapshots written
+    since the job started, the newest ``keep`` stay, for readers under way.
     """
     aggs = [F.approx_count_distinct(col, rsd).alias(name) for name, col in columns.items()]
     counts = source.agg(*aggs)
     if key is not None:
         counts = counts.select(F.lit(key).cast("int").alias("_id"), *columns.keys())
 
+    written: list[str] = []
+
     def replace(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.coalesce(1), out, batch_id)
+        written.append(sinks.write_batch(batch.coalesce(1), out, batch_id))
+        if len(written) > keep:
+            sinks.remove_attempt(batch.sparkSession, written.pop(0))
 
     return _start(counts, checkpoint, trigger or {"processingTime": "1 second"}, "complete", batch_fn=replace)
 
@@ -231,7 +261,7 @@ def stall_sessions_job(source: DataFrame, out: str, checkpoint: str, trigger: di
         F.min("unix_time").alias("session_start"),
         F.max("unix_time").alias("session_end"),
         F.count(F.lit(1)).alias("reports"),
-        F.max_by("in_lane", F.struct("unix_time", "dist", "lane")).alias("_last_in_lane"),
+        F.max_by("in_lane", F.struct("unix_time", "dist", "lane", "_id")).alias("_last_in_lane"),
     )
     out_df = sessions.select(
         "highway", "plate", "session_start", "session_end", "reports",
@@ -259,11 +289,13 @@ def hourly_traffic_job(source: DataFrame, out: str, checkpoint: str, trigger: di
 
 # --- ingestion ------------------------------------------------------------------
 
-def dedupe_documents_job(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-                         delay: str = "1 hour") -> StreamingQuery:
-    """Passes each stored document id once; replays of a row share its ``stored_at``."""
-    unique = source.withWatermark("stored_at", delay).dropDuplicatesWithinWatermark(["_id"])
-    return _start(unique, checkpoint, trigger or {"processingTime": "1 second"}, path=out)
+def dedupe_documents_job(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Passes each stored document id once, in whatever order and however late its copies come.
+
+    Every id seen stays in the state, which is kept on disk.
+    """
+    with disk_state(source.sparkSession):
+        return _start(source.dropDuplicates(["_id"]), checkpoint, trigger or {"processingTime": "1 second"}, path=out)
 
 
 def ingest_wire_lines_job(source: DataFrame, out: str, quarantine: str, checkpoint: str,
@@ -284,14 +316,14 @@ def ingest_wire_lines_job(source: DataFrame, out: str, quarantine: str, checkpoi
     return _start(source, checkpoint, trigger or {"processingTime": "1 second"}, batch_fn=split)
 
 
-def ingest_change_feed_job(source: DataFrame, out: str, skipped: str, checkpoint: str, trigger: dict | None = None,
-                           delay: str = "10 minutes") -> StreamingQuery:
+def ingest_change_feed_job(source: DataFrame, out: str, skipped: str, checkpoint: str,
+                           trigger: dict | None = None) -> StreamingQuery:
     """Typed rows of insert and replace events with a full document; skipped events counted by reason.
 
-    A resumed read repeats whole events; they are dropped by ``change_seq``
-    within ``delay`` of the feed's cluster time.
+    A resumed read repeats whole events; they are dropped by ``change_seq``,
+    however late they come.  Every number seen stays in the state, on disk.
     """
-    unique = source.withWatermark("cluster_time", delay).dropDuplicatesWithinWatermark(["change_seq"])
+    unique = source.dropDuplicates(["change_seq"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = changes.parse_events(batch).persist()
@@ -299,13 +331,14 @@ def ingest_change_feed_job(source: DataFrame, out: str, skipped: str, checkpoint
         rows = parsed.where(keep).select(
             "change_seq", "cluster_time", changes.typed_document(F.col("_env.fullDocument")).alias("_d")
         ).select("change_seq", "cluster_time", "_d.*")
-        skips = parsed.where(~keep).groupBy(changes.skip_reason(parsed).alias("reason")).agg(
+        skips = parsed.where(~keep).groupBy(F.col("op").alias("reason")).agg(
             F.count(F.lit(1)).alias("events"))
         sinks.write_batch(rows, out, batch_id)
         sinks.write_batch(skips, skipped, batch_id)
         parsed.unpersist()
 
-    return _start(unique, checkpoint, trigger or {"processingTime": "1 second"}, batch_fn=write)
+    with disk_state(source.sparkSession):
+        return _start(unique, checkpoint, trigger or {"processingTime": "1 second"}, batch_fn=write)
 
 
 def upsert_by_id_job(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

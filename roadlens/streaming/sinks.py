@@ -2,10 +2,10 @@
 
 Spark may run a micro-batch again after a failure, with the same input.  Each
 attempt writes into a new folder ``batch=<id>/attempt=<unique>`` and readers
-keep only the newest attempt of every batch, so a replay changes nothing and
-no earlier output is ever deleted.
+keep only the newest attempt of every batch, so a replay changes nothing.
 
 - :func:`write_batch` stores one attempt of a batch.
+- :func:`remove_attempt` deletes one attempt that the caller wrote and replaced.
 - :func:`read_appended` reads all batches back as one table.
 - :func:`read_snapshot` reads the newest complete batch: a table that is
   replaced on every batch, never appended to.
@@ -31,10 +31,22 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/{BATCH_COL}={batch_id}"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Writes one attempt of a micro-batch into a new folder of its own."""
+def write_batch(df: DataFrame, path: str, batch_id: int) -> str:
+    """Writes one attempt of a micro-batch into a new folder of its own and returns that folder."""
     attempt = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(f"{batch_path(path, batch_id)}/{ATTEMPT_COL}={attempt}")
+    folder = f"{batch_path(path, batch_id)}/{ATTEMPT_COL}={attempt}"
+    df.write.mode("errorifexists").parquet(folder)
+    return folder
+
+
+def remove_attempt(spark: SparkSession, folder: str) -> None:
+    """Deletes a folder returned by :func:`write_batch`, and its batch's folder once that is empty."""
+    attempt = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = attempt.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.delete(attempt, True)
+    batch = attempt.getParent()
+    if files.exists(batch) and not len(files.listStatus(batch)):
+        files.delete(batch, False)
 
 
 def read_appended(spark: SparkSession, path: str, schema=None) -> DataFrame:

@@ -31,3 +31,15 @@ def test_unwrap(spark):
 def test_op_counts(spark):
     got = {r.op: (r.events, r.rows, r.with_document) for r in quality.change_feed_op_counts(_events(spark)).collect()}
     assert got == {"insert": (2, 2, 2), "replace": (1, 1, 1), "delete": (1, 1, 0), "invalid": (1, 2, 0)}
+
+
+def test_only_strict_json_with_a_document_object_counts(spark):
+    # Made-up and partly corrupted bodies for the test.
+    good = '{"operationType":"insert","fullDocument":{"_id":"a","dist":-2147483648,"unix_time":"12d"}}'
+    bodies = [good, good + " \n", good + " more", good + "} more", good + "] more", good + ',"b":1', good + "," + good,
+              good.replace('"', "'"), '{"operationType":"insert","fullDocument":"{text"}', "[" + good + "]", "5", "", None]
+    events = spark.createDataFrame(list(enumerate(bodies)), "change_seq bigint, body string")
+    rows = changes.unwrap_events(events).orderBy("change_seq").collect()
+    assert [(r.change_seq, r.dist, r.unix_time) for r in rows] == [(0, -2147483648, None), (1, -2147483648, None)]
+    ops = {r.change_seq: r.op for r in changes.parse_events(events).collect()}
+    assert [n for n, op in ops.items() if op == "insert"] == [0, 1, 8]

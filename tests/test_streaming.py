@@ -64,6 +64,28 @@ def test_speeding_job_equals_batch_across_restarts(spark, staged):
     assert _rows(got) == _rows(_batch_summary(rep).select(*got.columns))
 
 
+def test_fast_clock_closes_no_windows(spark, staged):
+    """One sender's clock is an hour ahead; one file per batch, with a restart, still equals batch."""
+    stage_root, rep = staged
+    root = fresh_path(spark, "fast_clock_test")
+    first = spark.read.parquet(f"{stage_root}/all/part=1").orderBy("stored_at", "_id").limit(1)
+    # A made-up report for the test.
+    ahead = first.withColumn("_id", F.lit("f" * 24)).withColumn("plate", F.lit("FASTCLK")).withColumn(
+        "unix_time", F.unix_seconds("stored_at").cast("double") + 3600).select(*rep.columns)
+    ahead.write.parquet(f"{root}/in/0")
+    for part in range(1, 5):
+        spark.read.parquet(f"{stage_root}/all/part={part}").write.parquet(f"{root}/in/{part}")
+    beats = _heartbeats(spark, root)
+    for files, last in (("[012]", False), ("[01234]", False), ("[01234]", True)):
+        if last:
+            _beat(spark, root)
+        src = _source(spark, f"{root}/in/{files}")
+        jobs.kinematics_archive_job(src, f"{root}/out", f"{root}/ck", NOW, beats).awaitTermination()
+    got = spark.read.parquet(f"{root}/out")
+    every = rep.unionByName(ahead).where(jobs.not_late(F.col("stored_at")))
+    assert _rows(got) == _rows(kinematics.vehicle_kinematics(every).select(*got.columns))
+
+
 def test_kinematics_archive_equals_batch(spark, staged):
     stage_root, rep = staged
     root = fresh_path(spark, "archive_test")
@@ -89,6 +111,16 @@ def test_counts_survive_restart(spark, staged):
     assert abs(snap[0]["count"] - exact) <= 0.15 * exact
 
 
+def test_old_snapshots_go(spark, staged):
+    stage_root, rep = staged
+    root = fresh_path(spark, "snapshots_test")
+    src = _source(spark, f"{stage_root}/all")
+    jobs.running_counts_job(src, f"{root}/snap", f"{root}/ck", {"count": "plate"}, NOW, keep=2).awaitTermination()
+    left = spark.read.option("basePath", f"{root}/snap").parquet(f"{root}/snap/batch=*")
+    assert sorted(r.batch for r in left.collect()) == [2, 3]
+    assert sinks.read_snapshot(spark, f"{root}/snap").count() == 1
+
+
 def test_ingest_wire_lines_exactly_once(spark, smoke):
     root = fresh_path(spark, "wire_test")
     lines = spark.read.parquet(f"{smoke}/wire_lines.parquet")
@@ -115,10 +147,14 @@ def test_upsert_replay_changes_nothing(spark, staged):
     assert before == after == _rows(rep.dropDuplicates(["_id"]))
 
 
-def test_stream_dedupe(spark, staged):
+def test_stream_dedupe_in_any_order(spark, staged):
+    """Newest files first, the first of them again at the end."""
     stage_root, rep = staged
     root = fresh_path(spark, "dedupe_test")
-    jobs.dedupe_documents_job(_source(spark, f"{stage_root}/all"), f"{root}/out", f"{root}/ck", NOW).awaitTermination()
+    for n, part in enumerate((4, 2, 3, 1, 4)):
+        spark.read.parquet(f"{stage_root}/all/part={part}").coalesce(1).write.parquet(f"{root}/in/{n}")
+        src = _source(spark, f"{root}/in/*")
+        jobs.dedupe_documents_job(src, f"{root}/out", f"{root}/ck", NOW).awaitTermination()
     assert _rows(spark.read.parquet(f"{root}/out").select(*rep.columns)) == _rows(rep.dropDuplicates(["_id"]))
 
 
