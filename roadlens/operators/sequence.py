@@ -20,36 +20,41 @@ def with_previous(df: DataFrame, keys: list[str], block: Column | None, order: l
     """Adds ``prefix + c`` for each column of ``cols``: its value on the previous row of the key.
 
     ``block`` must not decrease along ``order`` within a key; pass ``None``
-    when ``df`` already carries a ``_block`` column.  Also adds
-    ``_seq`` (position within the block) for later use.
+    when ``df`` already carries a ``_block`` column.  Also adds ``_key`` (the
+    key as one struct) and ``_seq`` (position within the block) for later use.
+
+    A struct is never null, so keys with null parts match as well, and no
+    filter on them makes the summary read other rows than the rows' branch.
     """
     blocked = df if block is None else df.withColumn("_block", block)
-    inner = Window.partitionBy(*keys, "_block").orderBy(*order)
-    ranked = blocked.select(
+    keyed = blocked.select(F.struct(*keys).alias("_key"), *[c for c in blocked.columns if c not in keys])
+    inner = Window.partitionBy("_key", "_block").orderBy(*order)
+    ranked = keyed.select(
         "*",
         F.row_number().over(inner).alias("_seq"),
         *[F.lag(c).over(inner).alias(f"_in_{c}") for c in cols],
     )
-    summary = ranked.groupBy(*keys, "_block").agg(F.max_by(F.struct(*cols), F.col("_seq")).alias("_last"))
-    across = Window.partitionBy(*keys).orderBy("_block")
-    carry = summary.select(*keys, "_block", F.lag("_last").over(across).alias("_carry"))
-    joined = ranked.join(carry, [*keys, "_block"], "left")
+    # Whole rows, so that both branches read the same columns and share one scan and shuffle.
+    summary = ranked.groupBy("_key", "_block").agg(F.max_by(F.struct(*keyed.columns), F.col("_seq")).alias("_last"))
+    across = Window.partitionBy("_key").orderBy("_block")
+    carry = summary.select("_key", "_block", F.lag("_last").over(across).alias("_carry"))
+    joined = ranked.join(carry, ["_key", "_block"], "left")
     return joined.select(
-        *[c for c in ranked.columns if not c.startswith("_in_")],
+        *[F.col(f"_key.{c}").alias(c) if c in keys else F.col(c) for c in blocked.columns], "_key", "_seq",
         *[F.when(F.col("_seq") == 1, F.col(f"_carry.{c}")).otherwise(F.col(f"_in_{c}")).alias(prefix + c)
           for c in cols],
     )
 
 
-def running_count(df: DataFrame, keys: list[str], order: list[str], flag: str, out: str) -> DataFrame:
+def running_count(df: DataFrame, flag: str, out: str) -> DataFrame:
     """Adds ``out``: the number of rows with ``flag`` true up to and including this row of the key.
 
-    ``df`` must carry ``_block`` and ``_seq`` from :func:`with_previous`.
+    ``df`` must carry ``_key``, ``_block`` and ``_seq`` from :func:`with_previous`.
     """
-    inner = Window.partitionBy(*keys, "_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy("_key", "_block").orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
     local = df.withColumn("_local", F.sum(F.col(flag).cast("long")).over(inner))
-    per_block = df.groupBy(*keys, "_block").agg(F.sum(F.col(flag).cast("long")).alias("_n"))
-    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(*keys, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return local.join(offsets, [*keys, "_block"], "left").withColumn(
+    per_block = local.groupBy("_key", "_block").agg(F.max_by(F.struct(*local.columns), F.col("_seq")).alias("_last"))
+    before = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select("_key", "_block", F.coalesce(F.sum("_last._local").over(before), F.lit(0)).alias("_offset"))
+    return local.join(offsets, ["_key", "_block"], "left").withColumn(
         out, F.col("_offset") + F.col("_local")).drop("_local", "_offset")

@@ -39,7 +39,7 @@ def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: in
         | (F.col("unix_time") - F.col("_p_unix_time") > F.lit(float(max_gap)))
     )
     flagged = prev.withColumn("first_in_trip", first)
-    numbered = running_count(flagged, VEHICLE, ORDER, "first_in_trip", "trip")
+    numbered = running_count(flagged, "first_in_trip", "trip")
     return numbered.select(
         "highway", "plate", "unix_time", "lane", "dist", "in_lane", "_id", "trip", "first_in_trip",
         (F.col("unix_time") - F.col("_p_unix_time")).alias("gap"),
