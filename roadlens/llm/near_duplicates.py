@@ -164,7 +164,8 @@ def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: fl
         roots = found.groupBy("id").agg(F.min("head").alias("root"))
         apart = meeting.join(linked, ["id", "head"], "left_anti").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         mixed = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-        apart = saved(apart.join(mixed, "key", "left_semi").select("key", "id", "rank"), "apart").join(members.select("id", "bands"), "id")
+        # Written with their bands, since the next pass reads these rows twice.
+        apart = saved(apart.join(mixed, "key", "left_semi").select("key", "id", "rank").join(members.select("id", "bands"), "id"), "apart")
         # The key picks the further bands, so members that share them meet again.
         others = F.array_except("bands", "key")
         some = F.slice(F.concat(others, others), F.pmod(F.xxhash64("key"), F.greatest(F.size(others), F.lit(1))).cast("int") + 1, F.least(F.size(others), F.lit(FURTHER)))
