@@ -28,6 +28,8 @@ from roadlens.session import fresh_path
 
 #: Words whose ids each Python worker keeps, to encode repeated words once.
 CACHE_WORDS = 800_000
+#: New words are encoded in lines of so many, which costs less than one call's result for each.
+LINE = 200
 _encoders: dict[tuple[str, bool], Encoder] = {}
 
 
@@ -52,20 +54,30 @@ class Encoder:
         self.tokenizer, self.by_word, self.known = Tokenizer.from_file(file), by_word, {}
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def ids(self, texts: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+    def ids(self, text: bytes) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids, self.dtype).tobytes()
+
+    def learn(self, words: list[bytes]) -> None:
+        """Remembers the ids of each word; where a token starts in the line tells its word."""
+        texts = [w.decode() for w in words]
+        for i in range(0, len(texts), LINE):
+            line = texts[i:i + LINE]
+            found = self.tokenizer.encode(" ".join(line), add_special_tokens=False)
+            starts = np.array([start for start, _ in found.offsets], np.int64)
+            ends = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in line])) * self.dtype.itemsize
+            ids, at = np.array(found.ids, self.dtype).tobytes(), 0
+            for word, end in zip(words[i:i + LINE], ends.tolist()):
+                self.known[word], at = ids[at:end], end
 
     def encode(self, text: bytes) -> bytes:
         if not self.by_word:
-            return self.ids([text])[0]
+            return self.ids(text)
         words, known = text.split(), self.known
         new = list(set(words).difference(known))
         if len(known) + len(new) > CACHE_WORDS:
             known.clear()
             new = list(set(words))
-        for i in range(0, len(new), 10_000):
-            known.update(zip(new[i:i + 10_000], self.ids(new[i:i + 10_000])))
+        self.learn(new)
         return b"".join(map(known.__getitem__, words))
 
 

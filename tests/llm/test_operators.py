@@ -210,3 +210,13 @@ def test_toxic_words_are_learnt_and_found(spark, none):
     assert {r["doc_id"] for r in toxicity.keep_clean(docs, model).collect()} == {i for i in range(400) if not toxic[i]} | {400, 401}
     empty = toxicity.train(none.select("doc_id", "text"), labels)
     assert toxicity.toxic_spans(none, empty).count() == 0
+
+
+def test_word_wise_encoding_equals_encoding_whole_texts(folder):
+    file = f"{folder}/word_bpe_49k.json"
+    by_word, whole = token_files.Encoder(file, True), token_files.Encoder(file, False)
+    # Made-up texts: combining marks, control tokens, wide spaces, emoji and a very long word.
+    odd = ["", " ", "a\u0301 \u0301b", "x\u00a0y\u3000 z", "<|endoftext|> a<|startoftext|>b", "\u0130stanbul \u03a3\u03a3 \U0001f600",
+           "a\x00b \x1c c\x85d", "it's 'S 123 4.5", "ab" * 5000 + " c", " ".join(f"w{i}." for i in range(1000))]
+    for text in [*odd, "\n".join(odd)]:
+        assert by_word.encode(text.encode()) == whole.encode(text.encode())
