@@ -145,10 +145,12 @@ def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: fl
     members = signed.where("samples is not null").select("id", "samples", bands.alias("bands"))
     entries = members.select("id", F.explode("bands").alias("key"))
     crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    ranks = saved(entries.join(crowded, "key").groupBy("id").agg(F.sum("n").alias("rank")), "ranks")
-    members = saved(members.join(ranks, "id"), "members")
+    ranks = saved(entries.join(crowded, "key").groupBy("id").agg(F.sum("n").alias("rank"), F.collect_set("key").alias("shared")), "ranks")
+    # Bands that no other text has become null but keep their places: nobody can be met there.
+    kept = F.transform("bands", lambda band: F.when(F.array_contains("shared", band), band))
+    members = saved(members.join(ranks, "id").select("id", "samples", "rank", kept.alias("bands")), "members")
     texts = saved(docs.join(ranks.select("id"), "id", "left_semi").select("id", "text"), "texts")
-    entries = members.select("id", "rank", F.explode(F.transform("bands", lambda band: F.array(band))).alias("key"))
+    entries = members.select("id", "rank", F.explode(F.transform(F.array_compact("bands"), lambda band: F.array(band))).alias("key"))
     found = None
     while True:
         heads = entries.groupBy("key").agg(F.max(F.struct("rank", "id")).alias("h"), F.count("*").alias("n")).where("n > 1")
@@ -164,13 +166,14 @@ def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: fl
         roots = found.groupBy("id").agg(F.min("head").alias("root"))
         apart = meeting.join(linked, ["id", "head"], "left_anti").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         mixed = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-        # Written with their bands, since the next pass reads these rows twice.
-        apart = saved(apart.join(mixed, "key", "left_semi").select("key", "id", "rank").join(members.select("id", "bands"), "id"), "apart")
-        # The key picks the further bands, so members that share them meet again.
-        others = F.array_except("bands", "key")
+        apart = apart.join(mixed, "key", "left_semi").select("key", "id", "rank").join(members.select("id", "bands"), "id")
+        # The key picks the places of the further bands, so members that share them meet again.
+        others = F.filter("bands", lambda band: ~F.coalesce(F.array_contains("key", band), F.lit(False)))
         some = F.slice(F.concat(others, others), F.pmod(F.xxhash64("key"), F.greatest(F.size(others), F.lit(1))).cast("int") + 1, F.least(F.size(others), F.lit(FURTHER)))
-        more = F.transform(some, lambda band: F.array_sort(F.array_append("key", band)))
-        entries = apart.select("id", "rank", F.explode(F.when(F.size(more) > 0, more).otherwise(F.array("key"))).alias("key")).distinct()
+        more = F.transform(F.array_compact(some), lambda band: F.array_sort(F.array_append("key", band)))
+        more = F.when(F.size(others) > 0, more).otherwise(F.array("key"))
+        # Written, since the next pass reads these rows twice.
+        entries = saved(apart.select("id", "rank", F.explode(more).alias("key")).distinct(), "entries")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
