@@ -3,7 +3,8 @@
 Each document is the weighted set of its runs of five words.  Improved
 consistent weighted sampling draws samples that two documents share with a
 probability equal to their weighted Jaccard similarity.  Bands of samples
-propose pairs, which are then compared exactly.
+propose pairs, which are then compared exactly.  Where many unlike documents
+share a band, their rarest shingles tell which of them can be similar.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ SLOTS = 1 << 14
 #: Of the samples, so many agree for all but 2 in 10,000 pairs at the similarity sought.
 LEAST_EQUAL = 15
 VARIATES = 1 << 16
-#: Members unlike their bucket's head meet again in so many smaller buckets.  A similar pair shares
-#: about five buckets, each of which brings it together again with a chance of seven in eight.
-FURTHER = 3
+#: Slots for counting the shingles of texts in mixed buckets.  They only decide in which order
+#: shingles are looked at, so texts that share a slot by chance cost time but no links.
+FINE_SLOTS = 1 << 22
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -43,33 +44,38 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return keys & np.uint64((1 << 44) - 1), times, sizes
 
 
-def slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
+def slots(shingles: np.ndarray, size: int = SLOTS) -> np.ndarray:
+    return (shingles & np.uint64(size - 1)).astype(np.int64)
 
 
-def shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
-    """Inverse document frequency of each slot, over all documents.
-
-    The square root keeps a large family of near copies from lowering the
-    weight of its own shingles so far that its members look unlike.
-    """
+def frequencies(docs: DataFrame, text_col: str, size: int = SLOTS) -> tuple[np.ndarray, int]:
+    """In how many documents each of ``size`` slots has a shingle, and the number of documents."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(SLOTS, np.int64), 0
+        total, rows = np.zeros(size, np.int64), 0
         for batch in batches:
             data, bounds = wordhash.utf8(batch.column(0))
             for i, j in wordhash.slices(bounds):
                 found, _, sizes = shingle_sets(data, bounds[i:j + 1])
-                seen = np.unique(np.repeat(np.arange(len(sizes)), sizes) * SLOTS + slots(found))
-                total += np.bincount(seen % SLOTS, minlength=SLOTS)
+                seen = np.unique(np.repeat(np.arange(len(sizes)), sizes) * size + slots(found, size))
+                np.add.at(total, seen % size, 1)
                 rows += j - i
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(total[held], rows))], ["slot", "n"])
 
     rows = docs.select(text_col).mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     slot, n = rows["slot"].to_numpy(), rows["n"].to_numpy()
-    frequency = np.zeros(SLOTS)
+    frequency = np.zeros(size, np.int32)
     frequency[slot[slot >= 0]] = n[slot >= 0]
-    documents = n[slot < 0].sum()
+    return frequency, int(n[slot < 0].sum())
+
+
+def shingle_weights(docs: DataFrame, text_col: str) -> np.ndarray:
+    """Inverse document frequency of each slot, over all documents.
+
+    The square root keeps a large family of near copies from lowering the
+    weight of its own shingles so far that its members look unlike.
+    """
+    frequency, documents = frequencies(docs, text_col)
     return np.sqrt(1 + np.log((1 + documents) / (1 + frequency))).astype(np.float32)
 
 
@@ -114,16 +120,21 @@ def signatures(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """The ``(id, head)`` whose whole texts have a weighted Jaccard similarity of ``threshold``."""
+    def keyed(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, times, sizes = shingle_sets(data, bounds)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        return (rows.astype(np.uint64) << np.uint64(44)) | found, times * weights[slots(found)], rows
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [wordhash.utf8(batch.column(2)), wordhash.utf8(batch.column(3))]
+            (data, bounds), (others, ends) = wordhash.utf8(batch.column(2)), wordhash.utf8(batch.column(3))
             keep = np.zeros(batch.num_rows, bool)
-            for row in range(batch.num_rows):
-                (x, p, _), (y, q, _) = (shingle_sets(data, bounds[row:row + 2]) for data, bounds in sides)
-                p, q = p * weights[slots(x)], q * weights[slots(y)]
-                _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-                shared = np.minimum(p[i], q[j]).sum(dtype=float)
-                keep[row] = shared >= threshold * (p.sum(dtype=float) + q.sum(dtype=float) - shared) - 1e-6
+            for i, j in wordhash.slices(bounds + ends):
+                (x, p, rows), (y, q, other_rows) = keyed(data, bounds[i:j + 1]), keyed(others, ends[i:j + 1])
+                _, at, other_at = np.intersect1d(x, y, assume_unique=True, return_indices=True)
+                shared = np.bincount(rows[at], np.minimum(p[at], q[other_at]), j - i)
+                whole = np.bincount(rows, p, j - i) + np.bincount(other_rows, q, j - i)
+                keep[i:j] = shared >= threshold * (whole - shared) - 1e-6
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["id", "head"]).filter(pa.array(keep))
 
     kind = pairs.schema["id"].dataType.simpleString()
@@ -131,49 +142,82 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, thres
     return both.select("id", "head", "text", "other").mapInArrow(compare, f"id {kind}, head {kind}")
 
 
+def rarest_shingles(texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """``(id, root, shingle, rest, whole)``: the shingles by which ``(id, root, text)`` can meet a similar text.
+
+    Each text's shingles are put in one order, rare ones first.  ``rest`` is the
+    weight from a shingle on, ``whole`` that of the text.  Two similar texts share
+    at least ``threshold`` of either's weight, so the first shingle that they
+    share comes before less than that is left.
+    """
+    frequency, _ = frequencies(texts, "text", FINE_SLOTS)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, bounds = wordhash.utf8(batch.column(2))
+            for i, j in wordhash.slices(bounds):
+                found, times, sizes = shingle_sets(data, bounds[i:j + 1])
+                rows, held = np.repeat(np.arange(j - i), sizes), frequency[slots(found, FINE_SLOTS)]
+                order = np.lexsort((found, held, rows))
+                weight = (weights[slots(found)] * times)[order].astype(float)
+                sums = np.append(0, np.cumsum(weight))
+                ends = np.cumsum(sizes)
+                whole = (sums[ends] - sums[ends - sizes])[rows]
+                rest = sums[ends][rows] - sums[:-1]
+                # A shingle that no other text has can't be shared.
+                keep = (rest >= threshold * whole - 1e-3) & (held[order] > 1)
+                at = pa.array(rows[keep] + i)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(found[order][keep].astype(np.int64)),
+                                                  pa.array(rest[keep]), pa.array(whole[keep])], ["id", "root", "shingle", "rest", "whole"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", "root", "text").mapInArrow(pick, f"id {kind}, root {kind}, shingle long, rest double, whole double")
+
+
+def possible_pairs(texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+    """All ``(id, head)`` of ``(id, root, text)`` with different roots that can reach ``threshold``, and few others."""
+    entries = saved(rarest_shingles(texts, weights, threshold), "rarest")
+    # The largest group of a shingle's texts is only met by the others, never by itself.
+    groups = entries.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    others = entries.join(groups, "shingle").where("root <> largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "rest", "whole")])
+    # What two similar texts share weighs at least this much, and no more than what either has left.
+    least = threshold / (1 + threshold) * (F.col("whole") + F.col("other_whole")) - 1e-3
+    met = entries.join(others, "shingle").where((F.col("root") != F.col("other_root")) & (F.least("rest", "other_rest") >= least))
+    return met.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("head")).distinct()
+
+
 def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Verified ``(id, head)`` links between different texts.
+    """Verified ``(id, head)`` links that join all similar texts with a band in common.
 
-    The members of a bucket are compared with one of them, the head: the
+    The members of a bucket are first compared with one of them, the head: the
     one with the most neighbours, likely the text the others were copied
-    from.  Members unlike their head go on to the next pass among themselves,
-    in buckets that must agree in one more band, until no bucket holds members
-    of two groups.  So a bucket never yields all its pairs, and no member is
-    given up while a link could still join two groups.
+    from.  That joins large families without all their pairs.  Where a bucket
+    then still holds members of two groups, all its members are compared with
+    those of other groups that their rarest shingles allow to be similar.
     """
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("samples", i * ROWS + 1, ROWS)))
     members = signed.where("samples is not null").select("id", "samples", bands.alias("bands"))
     entries = members.select("id", F.explode("bands").alias("key"))
     crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    ranks = saved(entries.join(crowded, "key").groupBy("id").agg(F.sum("n").alias("rank"), F.collect_set("key").alias("shared")), "ranks")
-    # Bands that no other text has become null but keep their places: nobody can be met there.
-    kept = F.transform("bands", lambda band: F.when(F.array_contains("shared", band), band))
-    members = saved(members.join(ranks, "id").select("id", "samples", "rank", kept.alias("bands")), "members")
+    entries = saved(entries.join(crowded, "key"), "entries")
+    ranks = saved(entries.groupBy("id").agg(F.sum("n").alias("rank")), "ranks")
+    side = saved(signed.join(ranks.select("id"), "id", "left_semi").select("id", "samples"), "samples")
     texts = saved(docs.join(ranks.select("id"), "id", "left_semi").select("id", "text"), "texts")
-    entries = members.select("id", "rank", F.explode(F.transform(F.array_compact("bands"), lambda band: F.array(band))).alias("key"))
-    found = None
-    while True:
-        heads = entries.groupBy("key").agg(F.max(F.struct("rank", "id")).alias("h"), F.count("*").alias("n")).where("n > 1")
-        meeting = saved(entries.join(heads, "key").where("id <> h.id").select("key", "id", "rank", F.col("h.id").alias("head")), "meeting")
-        if meeting.isEmpty():
-            return found if found is not None else meeting.select("id", "head")
-        pairs = meeting.select("id", "head").distinct()
-        side = members.select("id", "samples")
-        agree = F.size(F.filter(F.zip_with("samples", "others", lambda x, y: x == y), lambda same: same))
+    heads = entries.join(ranks, "id").groupBy("key").agg(F.max(F.struct("rank", "id"))["id"].alias("head"))
+    pairs = entries.join(heads, "key").where("id <> head").select("id", "head").distinct()
+    agree = F.size(F.filter(F.zip_with("samples", "others", lambda x, y: x == y), lambda same: same))
+
+    def similar(pairs: DataFrame) -> DataFrame:
         close = pairs.join(side, "id").join(side.toDF("head", "others"), "head").where(agree >= LEAST_EQUAL).select("id", "head")
-        linked = saved(similar_pairs(close, texts, weights, threshold), "links")
-        found = linked if found is None else found.unionByName(linked)
-        roots = found.groupBy("id").agg(F.min("head").alias("root"))
-        apart = meeting.join(linked, ["id", "head"], "left_anti").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        mixed = apart.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-        apart = apart.join(mixed, "key", "left_semi").select("key", "id", "rank").join(members.select("id", "bands"), "id")
-        # The key picks the places of the further bands, so members that share them meet again.
-        others = F.filter("bands", lambda band: ~F.coalesce(F.array_contains("key", band), F.lit(False)))
-        some = F.slice(F.concat(others, others), F.pmod(F.xxhash64("key"), F.greatest(F.size(others), F.lit(1))).cast("int") + 1, F.least(F.size(others), F.lit(FURTHER)))
-        more = F.transform(F.array_compact(some), lambda band: F.array_sort(F.array_append("key", band)))
-        more = F.when(F.size(others) > 0, more).otherwise(F.array("key"))
-        # Written, since the next pass reads these rows twice.
-        entries = saved(apart.select("id", "rank", F.explode(more).alias("key")).distinct(), "entries")
+        return similar_pairs(close, texts, weights, threshold)
+
+    roots = components(saved(similar(pairs), "links"), "id", "head")
+    placed = saved(entries.join(roots.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("root", "id").alias("root")), "placed")
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    apart = saved(placed.join(mixed, "key", "left_semi").select("id", "root").distinct().join(texts, "id"), "apart")
+    more = similar(possible_pairs(apart, weights, threshold))
+    return roots.where("node <> root").toDF("id", "head").unionByName(more)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

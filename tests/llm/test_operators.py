@@ -45,6 +45,22 @@ def test_near_copies_share_a_class(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+def test_near_copies_among_texts_with_a_common_passage(spark):
+    # Made up: all texts share most of their words, so they meet in the same buckets; every second one has a near copy.
+    draw = random.Random(5)
+    common = draw.choices(VOCABULARY, k=330)
+    texts = {}
+    for i in range(400):
+        own = draw.choices(VOCABULARY, k=30)
+        texts[i] = common + own
+        if i % 2 == 0:
+            at = draw.randrange(5, 350)
+            texts[1000 + i] = [*texts[i][:at], *draw.choices(VOCABULARY, k=draw.randint(20, 26)), *texts[i][at:]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r["doc_id"]: r["class_id"] for r in near_duplicates.near_duplicates(rows).collect()}
+    assert found == {i: i % 1000 for i in texts}
+
+
 def test_chains_of_links_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40)], "a long, b long")
     assert {(r["node"], r["root"]) for r in components.components(edges, "a", "b").collect()} == {(i, 1) for i in range(1, 31)} | {(50, 40), (40, 40)}
