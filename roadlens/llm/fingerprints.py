@@ -18,7 +18,7 @@ LEVELS, CELLS = 6, 16
 SUBSETS = LEVELS * CELLS
 #: Hex digits of each subset's hash.
 WIDTH = 4
-#: Shares of all documents that hold a term of the lexicon.  Few terms can be in so many documents:
+#: Shares of all distinct texts that hold a term of the lexicon.  Few terms can be in so many texts:
 #: at most the mean number of distinct terms over the lower share, at any number of documents.
 BAND = (0.001, 0.05)
 #: Lexicon rows up to which it is sent to all executors (16 bytes each).
@@ -32,9 +32,13 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> DataFrame:
-    """Words held by a share of the documents within ``band``: their hash ``term`` and random ``subset``."""
-    n = docs.count()
-    held = docs.select(F.explode(terms(F.col(text_col))).alias("word")).groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
+    """Words held by a share of the distinct texts within ``band``: their hash ``term`` and random ``subset``.
+
+    Copies count once, so a text that very many documents repeat keeps its words.
+    """
+    texts = docs.select(F.coalesce(text_col, F.lit("")).alias(text_col)).distinct()
+    n = docs.select(F.xxhash64(F.coalesce(text_col, F.lit("")))).distinct().count()
+    held = texts.select(F.explode(terms(F.col(text_col))).alias("word")).groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
     return held.where((F.col("n") >= max(2, band[0] * n)) & (F.col("n") <= max(2, band[1] * n))).select("term", subset(F.col("term")).alias("subset"))
 
 

@@ -213,6 +213,16 @@ def test_fingerprints_follow_the_text(docs, none):
     assert fingerprints(none, ["doc_id"], ["text"], lexicon(none)).count() == 0
 
 
+def test_a_text_that_a_third_of_the_rows_repeat_keeps_its_terms(spark):
+    # Made up: each text shares some words with one other text only.
+    texts = [prose(30) + "".join(f" word{i // 2}x{k}" for k in range(40)) for i in range(100)]
+    rows = spark.createDataFrame(list(enumerate([*texts, *[texts[0]] * 50])), "doc_id long, text string")
+    found = {r["doc_id"]: r["text_fingerprint"] for r in fingerprints(rows, ["doc_id"], ["text"], lexicon(rows)).collect()}
+    alone = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    wanted = {r["doc_id"]: r["text_fingerprint"] for r in fingerprints(alone, ["doc_id"], ["text"], lexicon(alone)).collect()}
+    assert found[0] and {i: found[i] for i in range(100)} == wanted and found[149] == found[0]
+
+
 def test_toxic_words_are_learnt_and_found(spark, none):
     # Made-up texts; one word marks those labelled toxic.
     toxic = [i % 4 == 0 for i in range(400)]
