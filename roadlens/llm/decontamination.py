@@ -1,16 +1,13 @@
-"""Benchmark passages inside documents: SimHash windows, Hamming blocks, exact check.
+"""Benchmark passages inside documents: windows laid by shared runs of words, exact check.
 
 All steps are DataFrame functions.  A document's window is as long as a
 benchmark item and lies where the two share at least one run of five words;
-any window similar to an item does.  The windows' 64-bit SimHash fingerprints
-are looked up among those of all items by blocks, which finds every pair
-within the radius.  Weighted shingle similarity then decides.
+any window similar to an item does.  Each window is compared with every item
+that it shares a run with, by weighted shingle similarity.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +15,6 @@ from roadlens.llm.tables import saved
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Two fingerprints within RADIUS bits agree in at least one of BLOCKS blocks but for RADIUS // BLOCKS bits.
-RADIUS, BLOCKS = 12, 6
-BOUNDS = [64 * i // BLOCKS for i in range(BLOCKS + 1)]
 #: Shingle rows of the benchmark up to which they are sent to all executors (about 50 bytes each).
 BROADCAST_ROWS = 2_000_000
 
@@ -42,25 +36,6 @@ def shingles(words: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size(words) - WORDS), lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(WORDS)]))
 
 
-def simhash(words: Column) -> Column:
-    """64 bits, each the majority of that bit over the words' hashes."""
-    def bit(b: Column) -> Column:
-        ones = F.size(F.filter(words, lambda w: F.getbit(w, b) == 1))
-        return F.when(ones * 2 > F.size(words), F.call_function("shiftleft", F.lit(1).cast("long"), b)).otherwise(F.lit(0).cast("long"))
-
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda got, b: got.bitwiseOR(bit(b)))
-
-
-def blocks(fingerprint: Column, near: bool) -> Column:
-    """Keys of the fingerprint's blocks; with ``near``, also of all values a few bits away."""
-    keys = []
-    for i, (low, high) in enumerate(zip(BOUNDS, BOUNDS[1:])):
-        value = F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << (high - low)) - 1)
-        flips = [sum(1 << b for b in bits) for k in range(RADIUS // BLOCKS + 1) for bits in combinations(range(high - low), k)] if near else [0]
-        keys.append(F.transform(F.array(*[F.lit(m).cast("long") for m in flips]), lambda m: value.bitwiseXOR(m) * BLOCKS + i))
-    return F.concat(*keys)
-
-
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """``(id, item, start_word, n_words, similarity)`` of each benchmark item found in a document.
@@ -75,12 +50,12 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     known = with_shingles(items).select("item", F.size("words").alias("length"), F.col("i").alias("at"), "shingle")
     shared = known.groupBy("shingle").agg(F.count_distinct("item").alias("items"))
     weighed = known.join(shared, "shingle").groupBy("item", "length", "shingle").agg(F.first("items").alias("items"))
-    items = items.join(weighed.groupBy("item").agg(F.collect_list(F.struct("shingle", (1 / F.col("items")).alias("weight"))).alias("shingles")), "item")
-    items = items.select("item", simhash(F.col("words")).alias("item_print"), "shingles")
-    # Written, so that Spark doesn't work out a fingerprint anew for each of its blocks.
-    items = saved(items, "items")
+    weight = 1 / F.col("items")
+    whole = weighed.groupBy("item").agg(F.sum(weight).alias("whole"))
+    items = saved(weighed.join(whole, "item").select("item", "shingle", weight.alias("weight"), "whole"), "items")
     places = known.select("shingle", "at", "length").distinct()
     places = F.broadcast(places) if places.count() <= BROADCAST_ROWS else places
+    items = F.broadcast(items) if items.count() <= BROADCAST_ROWS else items
 
     texts = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
     runs = with_shingles(texts)
@@ -88,19 +63,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     windows = runs.join(places, "shingle").select("id", begin.alias("start"), "length", "words").select(
         "id", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window")).distinct()
     own = F.array_distinct(shingles(F.col("window")))
-    prints = saved(windows.select("id", "start", F.size("window").alias("length"), simhash(F.col("window")).alias("print"), own.alias("own")), "windows")
-
-    met = prints.select("*", F.explode(blocks(F.col("print"), near=False)).alias("block")).join(
-        items.select("*", F.explode(blocks(F.col("item_print"), near=True)).alias("block")), "block").where(
-        F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
-    both = F.filter("shingles", lambda s: F.array_contains("own", s["shingle"]))
-
-    def weight(found: Column) -> Column:
-        return F.aggregate(found, F.lit(0.0), lambda total, s: total + s["weight"])
-
-    measured = met.select(
-        "id", "item", "start", "length", weight(both).alias("shared"), weight(F.col("shingles")).alias("whole"),
-        (F.size("own") - F.size(both)).alias("others"))
+    # Rows with equal ids can have different windows at one place, which the hash tells apart.
+    windows = saved(windows.select("id", "start", F.size("window").alias("length"), F.xxhash64("window").alias("hash"), own.alias("own")), "windows")
+    met = windows.select("id", "start", "length", "hash", F.size("own").alias("size"), F.explode("own").alias("shingle")).join(items, "shingle")
+    measured = met.groupBy("id", "item", "start", "length", "hash", "size", "whole").agg(F.sum("weight").alias("shared"), F.count("*").alias("both")).withColumn(
+        "others", F.col("size") - F.col("both"))
     similarity = 2 * F.col("shared") / (F.col("whole") + F.col("shared") + F.col("others"))
     best = measured.select("id", "item", F.struct(similarity.alias("s"), (-F.col("start")).alias("at"), "length").alias("m")).where(
         F.col("m.s") >= threshold).groupBy("id", "item").agg(F.max("m").alias("m"))

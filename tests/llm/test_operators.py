@@ -77,6 +77,19 @@ def test_benchmark_items_are_found(spark, docs, none):
     assert benchmark_passages(none, items).count() == 0
 
 
+def test_benchmark_items_cut_at_either_end_are_found(spark):
+    # Made up: each document holds one item of which a tenth is replaced at the beginning or end.
+    items = [prose(60).split() for _ in range(80)]
+    texts = []
+    for i, item in enumerate(items):
+        kept = item[6:] if i % 2 else item[:-6]
+        texts.append(" ".join([prose(100), *kept, prose(100)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_passages(docs, benchmark).collect()}
+    assert found == {(i, i) for i in range(80)}
+
+
 def test_repeats_against_brute_force(docs, none):
     texts = [(i, (t or "").encode()) for i, t, _ in ROWS]
     seen = {}
