@@ -3,8 +3,8 @@
 Each document is the weighted set of its runs of five words.  Improved
 consistent weighted sampling draws samples that two documents share with a
 probability equal to their weighted Jaccard similarity.  Bands of samples
-propose pairs, which are then compared exactly.  Where many unlike documents
-share a band, their rarest shingles tell which of them can be similar.
+propose pairs, which are then compared exactly.  Where several groups share a
+band, their documents are compared in blocks.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.llm import wordhash
+from roadlens.llm.blocks import Tokens, links_in_families
 from roadlens.llm.components import components
 from roadlens.llm.tables import saved
 
@@ -29,9 +30,6 @@ SLOTS = 1 << 14
 #: Of the samples, so many agree for all but 2 in 10,000 pairs at the similarity sought.
 LEAST_EQUAL = 15
 VARIATES = 1 << 16
-#: Slots for counting the shingles of texts in mixed buckets.  They only decide in which order
-#: shingles are looked at, so texts that share a slot by chance cost time but no links.
-FINE_SLOTS = 1 << 22
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,49 +140,15 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, thres
     return both.select("id", "head", "text", "other").mapInArrow(compare, f"id {kind}, head {kind}")
 
 
-def rarest_shingles(texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """``(id, root, shingle, rest, whole)``: the shingles by which ``(id, root, text)`` can meet a similar text.
-
-    Each text's shingles are put in one order, rare ones first.  ``rest`` is the
-    weight from a shingle on, ``whole`` that of the text.  Two similar texts share
-    at least ``threshold`` of either's weight, so the first shingle that they
-    share comes before less than that is left.
-    """
-    frequency, _ = frequencies(texts, "text", FINE_SLOTS)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, bounds = wordhash.utf8(batch.column(2))
-            for i, j in wordhash.slices(bounds):
-                found, times, sizes = shingle_sets(data, bounds[i:j + 1])
-                rows, held = np.repeat(np.arange(j - i), sizes), frequency[slots(found, FINE_SLOTS)]
-                order = np.lexsort((found, held, rows))
-                weight = (weights[slots(found)] * times)[order].astype(float)
-                sums = np.append(0, np.cumsum(weight))
-                ends = np.cumsum(sizes)
-                whole = (sums[ends] - sums[ends - sizes])[rows]
-                rest = sums[ends][rows] - sums[:-1]
-                # A shingle that no other text has can't be shared.
-                keep = (rest >= threshold * whole - 1e-3) & (held[order] > 1)
-                at = pa.array(rows[keep] + i)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), batch.column(1).take(at), pa.array(found[order][keep].astype(np.int64)),
-                                                  pa.array(rest[keep]), pa.array(whole[keep])], ["id", "root", "shingle", "rest", "whole"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.select("id", "root", "text").mapInArrow(pick, f"id {kind}, root {kind}, shingle long, rest double, whole double")
-
-
-def possible_pairs(texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """All ``(id, head)`` of ``(id, root, text)`` with different roots that can reach ``threshold``, and few others."""
-    entries = saved(rarest_shingles(texts, weights, threshold), "rarest")
-    # The largest group of a shingle's texts is only met by the others, never by itself.
-    groups = entries.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
-        F.max(F.struct("n", "root"))["root"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    others = entries.join(groups, "shingle").where("root <> largest").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "rest", "whole")])
-    # What two similar texts share weighs at least this much, and no more than what either has left.
-    least = threshold / (1 + threshold) * (F.col("whole") + F.col("other_whole")) - 1e-3
-    met = entries.join(others, "shingle").where((F.col("root") != F.col("other_root")) & (F.least("rest", "other_rest") >= least))
-    return met.select(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("head")).distinct()
+def weighted_tokens(weights: np.ndarray) -> Tokens:
+    """Shingles with their weights, each as often as its text has it."""
+    def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found, times, sizes = shingle_sets(data, bounds)
+        turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        return np.repeat(found, times) + (turn.astype(np.uint64) << np.uint64(44)), np.repeat(weights[slots(found)], times), np.bincount(
+            rows, times, len(sizes)).astype(np.int64)
+    return tokens
 
 
 def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
@@ -193,8 +157,7 @@ def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: fl
     The members of a bucket are first compared with one of them, the head: the
     one with the most neighbours, likely the text the others were copied
     from.  That joins large families without all their pairs.  Where a bucket
-    then still holds members of two groups, all its members are compared with
-    those of other groups that their rarest shingles allow to be similar.
+    then still holds members of two groups, these are compared in blocks.
     """
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.slice("samples", i * ROWS + 1, ROWS)))
     members = signed.where("samples is not null").select("id", "samples", bands.alias("bands"))
@@ -214,9 +177,11 @@ def links(signed: DataFrame, docs: DataFrame, weights: np.ndarray, threshold: fl
 
     roots = components(saved(similar(pairs), "links"), "id", "head")
     placed = saved(entries.join(roots.withColumnRenamed("node", "id"), "id", "left").select("key", "id", F.coalesce("root", "id").alias("root")), "placed")
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    apart = saved(placed.join(mixed, "key", "left_semi").select("id", "root").distinct().join(texts, "id"), "apart")
-    more = similar(possible_pairs(apart, weights, threshold))
+    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("first")).where("low < high")
+    apart = saved(placed.join(mixed, "key").select("id", "root", "first").distinct(), "apart")
+    families = components(apart.select("id", "first"), "id", "first").toDF("id", "family")
+    rows = apart.select("id", "root").distinct().join(families, "id").join(texts, "id")
+    more = links_in_families(rows, weighted_tokens(weights), lambda shared, a, b: shared >= threshold * (a + b - shared) - 1e-4)
     return roots.where("node <> root").toDF("id", "head").unionByName(more)
 
 

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import decontamination, mixing, near_duplicates, personal_data, repeats, token_counts, token_files, toxicity
+from roadlens.llm import (
+    decontamination, mixing, near_duplicates, ngram_join, periodic_runs, personal_data, ranked_search, repeats, token_counts, token_files, toxicity,
+)
 from roadlens.llm.tables import read
 
 #: The end-of-document id appended by :func:`token_id_files`.
@@ -78,3 +80,25 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is left without passages that occur more than once, with a hash of the rest."""
     rest = repeats.remove_repeats(read(spark, folder, "documents"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and hashes of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    rows = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("run"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    length, period = F.col("run.length"), -F.col("run.period")
+    return rows.select("doc_id", "n_runs", (-F.col("run.start")).alias("start"), length.alias("length"), period.alias("period"),
+                       F.floor(1000 * length / period).alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best, to see what the corpus knows of it."""
+    return ranked_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of distinct five-word runs, and its group of documents that share most of them."""
+    return ngram_join.ngram_join(read(spark, folder, "documents"))
