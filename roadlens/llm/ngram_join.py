@@ -26,7 +26,7 @@ from roadlens.llm.tables import saved
 WORDS = 5
 #: Shingles are counted in so many hashed slots, dealt into parts of PART.  The counts only order
 #: the shingles and tell common ones, so slots shared by chance cost time but no links.
-SLOTS, PART = 1 << 20, 1 << 12
+SLOTS, PART = 1 << 24, 1 << 16
 #: A shingle is common from this count on, and from four times the mean slot.
 COMMON = 500
 #: Texts whose shingles are told apart at once: their number takes 12 bits of a key.
@@ -52,36 +52,39 @@ def slot(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64(SLOTS - 1)).astype(np.int64)
 
 
+def graded(counts: np.ndarray | float) -> np.ndarray:
+    """Counts on a logarithmic scale that fits into a byte."""
+    return np.minimum(8 * np.log2(1 + np.asarray(counts, float)), 255).astype(np.uint8)
+
+
 def shingle_counts(texts: DataFrame) -> np.ndarray:
-    """How often each slot's shingles occur in all texts."""
+    """How often each slot's shingles occur in all texts, :func:`graded`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros(SLOTS, np.uint8)
         for batch in batches:
             data, bounds = wordhash.utf8(batch.column(0))
             for i, j in wordhash.slices(bounds):
                 hashes, _, _, counts = wordhash.words(data, bounds[i:j + 1], codes=wordhash.FOLDED)
-                total += np.bincount(slot(wordhash.shingles(hashes, counts, WORDS)[0] >> np.uint64(12)), minlength=SLOTS)
+                found, times = np.unique(slot(wordhash.shingles(hashes, counts, WORDS)[0] >> np.uint64(12)), return_counts=True)
+                total[found] = np.minimum(total[found] + times, 255)
         if total.any():
-            yield parts(np.arange(SLOTS // PART), total)
+            yield parts({part: total[part * PART:(part + 1) * PART] for part in range(SLOTS // PART)})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            values = batch.column(1).flatten().to_numpy().reshape(-1, PART)
-            for part, row in zip(batch.column(0).to_pylist(), values):
-                sums[part] = sums.get(part, 0) + row
-        if sums:
-            yield parts(np.array(list(sums)), np.concatenate(list(sums.values())))
+            for part, values in zip(batch.column(0).to_pylist(), batch.column(1)):
+                sums[part] = sums.get(part, 0) + np.frombuffer(values.as_buffer(), np.uint8).astype(np.int64)
+        yield parts({part: graded(values) for part, values in sums.items()})
 
-    def parts(numbers: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, PART, dtype=np.int32)), pa.array(values))
-        return pa.RecordBatch.from_arrays([pa.array(numbers.astype(np.int64)), lists], ["part", "counts"])
+    def parts(values: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(list(values), pa.int64()), pa.array([v.tobytes() for v in values.values()], pa.binary())], ["part", "counts"])
 
-    kind = "part long, counts array<long>"
+    kind = "part long, counts binary"
     rows = texts.select("text").mapInArrow(count, kind).repartition("part").mapInArrow(add, kind).toArrow()
-    total = np.zeros((SLOTS // PART, PART), np.int64)
+    total = np.zeros((SLOTS // PART, PART), np.uint8)
     for part, counts in zip(rows["part"].to_pylist(), rows["counts"]):
-        total[part] = counts.values.to_numpy()
+        total[part] = np.frombuffer(counts.as_buffer(), np.uint8)
     return total.ravel()
 
 
@@ -181,7 +184,7 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     counts = shingle_counts(texts)
-    signed = saved(signatures(texts, counts, max(common, 4 * counts.mean())), "signed")
+    signed = saved(signatures(texts, counts, graded(max(common, 4 * 2 ** (counts.mean() / 8)))), "signed")
     sets = saved(signed.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "sets")
     entries = sets.select("id", F.explode("keys").alias("key"))
     crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
