@@ -13,12 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.llm.tables import saved
+
 #: Subsets of LEVELS sizes, each half of the one before, and CELLS of each size.
 LEVELS, CELLS = 6, 16
 SUBSETS = LEVELS * CELLS
 #: Hex digits of each subset's hash.
 WIDTH = 4
-#: Shares of all distinct texts that hold a term of the lexicon.  Few terms can be in so many texts:
+#: Shares of all texts, families of copies counted once, that hold a term of the lexicon.  Few terms can be in so many texts:
 #: at most the mean number of distinct terms over the lower share, at any number of documents.
 BAND = (0.001, 0.05)
 #: Lexicon rows up to which it is sent to all executors (16 bytes each).
@@ -31,15 +33,32 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.array_remove(F.split(plain, " "), ""))
 
 
+def family(text: Column) -> Column:
+    """The smallest hash of a text's runs of five words, which near copies mostly share; of all words where there are fewer."""
+    plain = F.translate(F.coalesce(text, F.lit("")), "\t\n\x0b\f\r", " " * 5)
+    words = F.array_remove(F.split(plain, " "), "")
+
+    def least(words: Column) -> Column:
+        runs = F.sequence(F.lit(0), F.size(words) - 5)
+        return F.when(F.size(words) < 5, F.xxhash64(words)).otherwise(
+            F.array_min(F.transform(runs, lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(5)]))))
+
+    # One more lambda, so that the words are split once.
+    return F.transform(F.array(words), least)[0]
+
+
 def lexicon(docs: DataFrame, text_col: str = "text", band: tuple[float, float] = BAND) -> DataFrame:
-    """Words held by a share of the distinct texts within ``band``: their hash ``term`` and random ``subset``.
+    """Words held by a share of the texts within ``band``: their hash ``term`` and random ``subset``.
 
-    Copies count once, so a text that very many documents repeat keeps its words.
+    A family of copies and near copies counts as one text, each member for its
+    share, so a text that very many documents repeat keeps its words.
     """
-    texts = docs.select(F.coalesce(text_col, F.lit("")).alias(text_col)).distinct()
-    n = docs.select(F.xxhash64(F.coalesce(text_col, F.lit("")))).distinct().count()
-    held = texts.select(F.explode(terms(F.col(text_col))).alias("word")).groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n"))
-    return held.where((F.col("n") >= max(2, band[0] * n)) & (F.col("n") <= max(2, band[1] * n))).select("term", subset(F.col("term")).alias("subset"))
+    texts = docs.select(family(F.col(text_col)).alias("family"), text_col)
+    families = saved(texts.groupBy("family").agg(F.count("*").alias("members")), "families")
+    n, copies = families.count(), saved(families.where("members > 1"), "copies")
+    words = texts.join(copies, "family", "left").select((1 / F.coalesce("members", F.lit(1))).alias("share"), F.explode(terms(F.col(text_col))).alias("word"))
+    held = words.groupBy(F.xxhash64("word").alias("term")).agg(F.round(F.sum("share"), 6).alias("n"))
+    return saved(held.where((F.col("n") >= max(2, band[0] * n)) & (F.col("n") <= max(2, band[1] * n))).select("term", subset(F.col("term")).alias("subset")), "lexicon")
 
 
 def subset(term: Column) -> Column:

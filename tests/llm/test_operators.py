@@ -236,6 +236,14 @@ def test_a_text_that_a_third_of_the_rows_repeat_keeps_its_terms(spark):
     assert found[0] and {i: found[i] for i in range(100)} == wanted and found[149] == found[0]
 
 
+def test_a_family_of_near_copies_keeps_its_terms(spark):
+    base = prose(300).split()
+    copies = [" ".join(w if k not in (i, i + 150) else f"changed{i}" for k, w in enumerate(base)) for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(copies + [prose(120) for _ in range(900)])), "doc_id int, text string")
+    found = fingerprints(docs, ["doc_id"], ["text"], lexicon(docs)).where("doc_id < 100").select("text_fingerprint").collect()
+    assert len(found) == 100 and all(r[0] for r in found)
+
+
 def test_toxic_words_are_learnt_and_found(spark, none):
     # Made-up texts; one word marks those labelled toxic.
     toxic = [i % 4 == 0 for i in range(400)]
