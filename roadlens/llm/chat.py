@@ -59,14 +59,14 @@ def turns(record: Column) -> Column:
             else:
                 listed = F.variant_get(record, path, f"array<struct<`{role}`: string, `{text}`: string>>")
                 found = F.transform(listed, lambda x: turn(x[role], x[text]))
-        out = F.when(F.col("layout") == F.xxhash64(F.lit(names)), found).otherwise(out)
+        out = F.when(F.col("_layout_hash") == F.xxhash64(F.lit(names)), found).otherwise(out)
     return out
 
 
 def canonical_turns(records: DataFrame, record_col: str = "record") -> DataFrame:
     """``records`` with ``turns`` in place of the JSON text ``record_col``; null for invalid JSON and unknown layouts."""
-    parsed = records.withColumn("parsed", F.try_parse_json(record_col)).withColumn("layout", fingerprint(F.col("parsed")))
-    return parsed.withColumn("turns", turns(F.col("parsed"))).drop(record_col, "parsed", "layout")
+    parsed = records.withColumn("parsed", F.try_parse_json(record_col)).withColumn("_layout_hash", fingerprint(F.col("parsed")))
+    return parsed.withColumn("turns", turns(F.col("parsed"))).drop(record_col, "parsed", "_layout_hash")
 
 
 def escape(text: Column) -> Column:

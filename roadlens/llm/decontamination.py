@@ -41,14 +41,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """``(id, item, start_word, n_words, similarity)`` of each benchmark item found in a document.
 
     Similarity is the weight of the shared shingles over the mean weight of
-    both sides' shingles; a shingle that several items share weighs less.  The
+    both sides' shingles; a shingle that several item texts share weighs less.  The
     best window counts.  Null and empty texts hold nothing; items under five
     words are too short to tell and are never found.  Rows with equal ids
     count as one document.
     """
-    items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words")).where(F.size("words") >= WORDS).distinct()
-    known = with_shingles(items).select("item", F.size("words").alias("length"), F.col("i").alias("at"), "shingle")
-    shared = known.groupBy("shingle").agg(F.count_distinct("item").alias("items"))
+    items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("words")).where(
+        F.size("words") >= WORDS).withColumn("same", F.xxhash64("words")).distinct()
+    known = with_shingles(items).select("item", F.size("words").alias("length"), F.col("i").alias("at"), "shingle", "same")
+    shared = known.groupBy("shingle").agg(F.count_distinct("same").alias("items"))
     weighed = known.join(shared, "shingle").groupBy("item", "length", "shingle").agg(F.first("items").alias("items"))
     weight = 1 / F.col("items")
     whole = weighed.groupBy("item").agg(F.sum(weight).alias("whole"))

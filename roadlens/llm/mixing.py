@@ -165,7 +165,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         "row", "id", "number", "offset", "size", F.explode(F.sequence(first, last)).alias("block"))
     begin, stop = F.col("block") * block, F.col("block") * block + F.col("take")
     start = F.greatest("offset", begin)
-    pieces = cut.join(dealt, ["number", "block"]).select(
+    # Spark underestimates the slots, which grow with the corpus, and would send them to all executors.
+    pieces = cut.join(dealt.hint("merge"), ["number", "block"]).select(
         "shard", "slot", "row", "id", (start - F.col("offset")).alias("start_word"),
         (F.least(F.col("offset") + F.col("size"), stop) - start).alias("n_words")).where("n_words > 0")
     return rows.select("row", "id", "size", "source_size", "target"), pieces
@@ -177,13 +178,15 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A document taken whole once keeps its text as it is; one taken again has
     its passages once more, after a line break.  Documents of which nothing is
     taken are left out, also those without words.  ``n_chars``, where there is
-    such a column, is brought up to date.  Of rows that share an id, one counts.
+    such a column, is brought up to date.  Rows count by id and content: those
+    without an id stay apart, repeated rows count once.
     """
-    unique = docs.dropDuplicates([id_col])
-    _, pieces = mix(unique, id_col, text_col, source_col, **options)
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col, source_col).alias("content"))
+    unique = docs.select(key.alias("unmixed_id"), F.struct(*docs.columns).alias("whole")).dropDuplicates(["unmixed_id"])
+    _, pieces = mix(unique.select("unmixed_id", F.col(f"whole.{text_col}").alias("text"), F.col(f"whole.{source_col}").alias("source")),
+                    "unmixed_id", "text", "source", **options)
     spans = pieces.groupBy(F.col("id").alias("mixed_id")).agg(F.sort_array(F.collect_list(F.struct("start_word", "n_words"))).alias("taken"))
-    both = unique.select(F.col(id_col).alias("unmixed_id"), F.struct(*docs.columns).alias("whole")).join(
-        spans, F.col("mixed_id").eqNullSafe(F.col("unmixed_id")))
+    both = unique.join(spans, F.col("mixed_id") == F.col("unmixed_id"))
 
     @F.pandas_udf("string")
     def passages(texts: pd.Series, taken: pd.Series) -> pd.Series:

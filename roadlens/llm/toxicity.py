@@ -208,8 +208,11 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
         F.max(label_col).cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    # Hashes are spread evenly, so far more than ``sample`` of a class lie below its cut.
+    cuts = {y: min(2 ** 63 - 1, 2 ** 64 * (2 * sample + 100) // n - 2 ** 63) for y, n in sizes.items()}
+    low = known.where(F.xxhash64("id") <= F.when(F.col("toxic") == 1, cuts.get(1, 0)).otherwise(cuts.get(0, 0)))
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("id"), "id")
-    chosen = known.withColumn("at", F.row_number().over(order)).where(F.col("at") <= sample).select("id", "toxic")
+    chosen = low.withColumn("at", F.row_number().over(order)).where(F.col("at") <= sample).select("id", "toxic")
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = texts.join(F.broadcast(chosen), "id").toArrow().to_pandas().drop_duplicates("text").sort_values("id", kind="stable")
     toxic, many = rows["toxic"].to_numpy(np.int64), Counter(rows["toxic"])
