@@ -7,7 +7,7 @@ everything that was kept.  ``folder`` holds the tables beside the documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import decontamination, mixing, near_duplicates, queries, token_files, toxicity
@@ -25,19 +25,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
     Of rows that share an id, one stays.  Rows without an id stay.
     """
-    classes = near_duplicates.near_duplicates(docs).select(F.col("doc_id").alias("kept_id"), "class_id").where("kept_id = class_id")
+    classes = near_duplicates.near_duplicates(docs).where("doc_id = class_id").select("doc_id")
     keys = docs.where("doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
     repeated = saved(keys, "repeated")
-    kept = docs.join(classes, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    kept = docs.join(classes, "doc_id", "left_semi")
     once = kept.join(repeated, "doc_id", "left_anti")
     first = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(first).unionByName(docs.where("doc_id is null"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that hold a passage of the benchmark."""
-    found = decontamination.benchmark_passages(docs, read(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drops the documents that hold a passage of the benchmark.  Each row counts by its id and text, also without an id."""
+    def key(id: str, text: str) -> Column:
+        return F.struct(F.col(id).alias("id"), F.xxhash64(text).alias("content"))
+
+    rows = docs.select(key("doc_id", "text").alias("leaked"), "text")
+    found = decontamination.benchmark_passages(rows, read(spark, folder, "benchmark"), "leaked").select("leaked").distinct()
+    return docs.join(found, key("doc_id", "text") == found["leaked"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
