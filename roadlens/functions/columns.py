@@ -10,19 +10,24 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+#: Times further than this from 1970 (in seconds, almost 8000 years) can't be meant.
+#: They have no event time, so one such report changes no window and stops no job.
+FARTHEST = 2.5e11
+
+
 def event_time(unix_time: Column) -> Column:
-    """Fractional epoch seconds as a UTC timestamp, truncated to the microsecond.
+    """Fractional epoch seconds as a UTC timestamp, truncated to the microsecond; null beyond ``FARTHEST``.
 
     Truncation keeps every time in the same epoch-aligned window as the
     seconds value itself: a multiple of the slide times 10^6 is exact, and
     rounding the product is monotone.
     """
-    return F.timestamp_micros(F.floor(unix_time * F.lit(1_000_000.0)).cast("long"))
+    return F.when(F.abs(unix_time) < F.lit(FARTHEST), F.timestamp_micros(F.floor(unix_time * F.lit(1_000_000.0)).cast("long")))
 
 
 def epoch_floor(seconds: Column, step: int) -> Column:
-    """``seconds`` floored to a multiple of ``step``, as bigint epoch seconds."""
-    return (F.floor(seconds / F.lit(float(step))) * F.lit(step)).cast("long")
+    """``seconds`` floored to a multiple of ``step``, as bigint epoch seconds; null beyond ``FARTHEST``."""
+    return F.when(F.abs(seconds) < F.lit(FARTHEST), (F.floor(seconds / F.lit(float(step))) * F.lit(step)).cast("long"))
 
 
 def window_starts(unix_time: Column, size: int, slide: int) -> Column:

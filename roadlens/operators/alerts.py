@@ -119,7 +119,7 @@ def time_to_collision(kin: DataFrame) -> DataFrame:
         F.lead("dist").over(w).alias("ahead_dist"),
         F.lead("speed").over(w).alias("ahead_speed"),
     )
-    gap = F.col("ahead_dist") - F.col("dist")
+    gap = F.try_subtract("ahead_dist", "dist")
     closing = F.col("speed") - F.col("ahead_speed")
     return ahead.where(
         F.col("ahead_plate").isNotNull() & F.col("speed").isNotNull() & F.col("ahead_speed").isNotNull()
@@ -187,6 +187,19 @@ def window_speed_quantiles(kin: DataFrame, accuracy: int = 10000) -> DataFrame:
                       F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
+def trajectory_gaps(kin: DataFrame, gap: float = 3.0) -> DataFrame:
+    """Per highway and window, measured vehicles whose last two points are over ``gap`` seconds apart.
+
+    Such a vehicle lost a report, so its speed is a mean over a longer time.
+    """
+    apart = F.col("delta_time") > F.lit(gap)
+    sums = kin.where(F.col("delta_time").isNotNull()).groupBy("highway", "window_start", "window_end").agg(
+        F.count(F.lit(1)).alias("measured"), F.count_if(apart).alias("gaps"),
+        F.avg(F.when(apart, F.col("speed"))).alias("gap_speed"), F.avg(F.when(~apart, F.col("speed"))).alias("regular_speed"))
+    return sums.select("highway", "window_start", "window_end", "measured", "gaps", (F.col("gaps") / F.col("measured")).alias("gap_share"),
+                       "gap_speed", "regular_speed")
+
+
 def speed_by_lane(kin: DataFrame) -> DataFrame:
     """Measured vehicle windows, mean speed and share speeding per highway and current lane.
 

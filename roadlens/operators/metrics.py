@@ -45,8 +45,8 @@ def running_counts(reports: DataFrame, rsd: float = RSD) -> DataFrame:
 
 def hourly_highway_traffic(reports: DataFrame, late_after: float = 60.0) -> DataFrame:
     """Reports, vehicles, exits and late reports per highway and hour."""
-    docs = documents(reports).where(F.col("unix_time").isNotNull())
     hour = epoch_floor(F.col("unix_time"), 3600)
+    docs = documents(reports).where(hour.isNotNull())
     return docs.groupBy("highway", hour.alias("hour")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_distinct("plate").alias("vehicles"),
@@ -58,7 +58,7 @@ def hourly_highway_traffic(reports: DataFrame, late_after: float = 60.0) -> Data
 def hourly_distinct_vehicles_rollup(reports: DataFrame, rsd: float = RSD) -> DataFrame:
     """Estimated distinct plates per highway and hour, and per highway (hour null) merged from them."""
     k = lg_config_k(rsd)
-    rows = reports.where(F.col("plate").isNotNull() & F.col("unix_time").isNotNull())
+    rows = reports.where(F.col("plate").isNotNull() & epoch_floor(F.col("unix_time"), 1).isNotNull())
     hourly = rows.groupBy("highway", epoch_floor(F.col("unix_time"), 3600).alias("hour")).agg(
         F.hll_sketch_agg("plate", k).alias("sketch"))
     whole = hourly.groupBy("highway").agg(F.hll_union_agg("sketch", True).alias("sketch"))
@@ -77,7 +77,7 @@ def window_distinct_vehicles(reports: DataFrame, size: int = 30, slide: int = 15
         raise ValueError("size must be a multiple of slide")
     k = lg_config_k(rsd)
     per = size // slide
-    rows = reports.where(F.col("plate").isNotNull() & F.col("unix_time").isNotNull())
+    rows = reports.where(F.col("plate").isNotNull() & epoch_floor(F.col("unix_time"), 1).isNotNull())
     panes = rows.groupBy("highway", epoch_floor(F.col("unix_time"), slide).alias("pane")).agg(
         F.hll_sketch_agg("plate", k).alias("sketch"))
     starts = F.sequence(F.col("pane") - F.lit((per - 1) * slide), F.col("pane"), F.lit(slide).cast("long"))
@@ -138,7 +138,7 @@ def kpi_snapshot(spark, highways_snapshot: DataFrame | None, vehicles_snapshot:
     return spark.range(1).select(
         count_of(highways_snapshot).alias("highways"),
         count_of(vehicles_snapshot).alias("vehicles"),
-        utc_text(F.lit(as_of).cast("timestamp"), "dd/MM/yyyy HH:mm:ss").alias("updated"),
+        utc_text((as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("timestamp"), "dd/MM/yyyy HH:mm:ss").alias("updated"),
     )
 
 

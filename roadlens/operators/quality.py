@@ -65,7 +65,7 @@ def late_report_audit(reports: DataFrame, late_after: float = 60.0, bucket_secon
     ``(highway, storage hour)`` blocks with the block boundary carried (see
     :mod:`roadlens.operators.sequence`).
     """
-    docs = documents(reports).where(F.col("unix_time").isNotNull())
+    docs = documents(reports).where(epoch_floor(F.col("unix_time"), 3600).isNotNull())
     block = epoch_floor(stored_seconds(), bucket_seconds)
     ordered = with_previous(docs.select("highway", "_id", "unix_time", "stored_at"), ["highway"], block,
                             ["stored_at", "_id"], ["unix_time"], prefix="_p_")

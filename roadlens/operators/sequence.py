@@ -58,3 +58,20 @@ def running_count(df: DataFrame, flag: str, out: str) -> DataFrame:
     offsets = per_block.select("_key", "_block", F.coalesce(F.sum("_last._local").over(before), F.lit(0)).alias("_offset"))
     return local.join(offsets, ["_key", "_block"], "left").withColumn(
         out, F.col("_offset") + F.col("_local")).drop("_local", "_offset")
+
+
+def last_set(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
+    """Replaces each column of ``cols`` by its last non-null value up to and including this row of the key.
+
+    ``df`` carries a ``_block`` column as for :func:`with_previous`.
+    """
+    keyed = df.select(F.struct(*keys).alias("_key"), *[c for c in df.columns if c not in keys])
+    inner = Window.partitionBy("_key", "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = keyed.select("*", F.row_number().over(Window.partitionBy("_key", "_block").orderBy(*order)).alias("_seq"),
+                         *[F.last(c, ignorenulls=True).over(inner).alias(f"_in_{c}") for c in cols])
+    ends = local.groupBy("_key", "_block").agg(F.max_by(F.struct(*[f"_in_{c}" for c in cols]), F.col("_seq")).alias("_last"))
+    before = Window.partitionBy("_key").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = ends.select("_key", "_block", *[F.last(f"_last._in_{c}", ignorenulls=True).over(before).alias(f"_carry_{c}") for c in cols])
+    return local.join(carry, ["_key", "_block"], "left").select(
+        *[F.col(f"_key.{k}").alias(k) for k in keys], *[c for c in df.columns if c not in keys and c not in cols],
+        *[F.coalesce(f"_in_{c}", f"_carry_{c}").alias(c) for c in cols])

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadlens.functions.columns import epoch_floor
 from roadlens.operators.reports import VEHICLE, kept_reports
 from roadlens.operators.sequence import running_count, with_previous
 
@@ -78,7 +79,7 @@ def trips_from_points(points: DataFrame) -> DataFrame:
         F.col("_last.dist").alias("last_dist"),
         F.coalesce(F.col("_last.in_lane") == F.lit(False), F.lit(False)).alias("exited"),
         "lane_changes",
-        F.when(span != 0, (F.col("_last.dist") - F.col("first_dist")) / span).alias("mean_speed"),
+        F.when(span != 0, (F.col("_last.dist").cast("double") - F.col("first_dist")) / span).alias("mean_speed"),
         F.col("_last.lane").alias("last_lane"),
         F.coalesce(F.col("_last.prev_dist") == F.col("_last.dist"), F.lit(False)).alias("standstill"),
     )
@@ -121,6 +122,14 @@ def lane_change_hotspots(points: DataFrame, band: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("changes"), F.count_distinct("plate").alias("vehicles"))
 
 
+def lane_change_rate(trips: DataFrame) -> DataFrame:
+    """Trips, lane changes, cells travelled and lane changes per hundred cells, by highway and hour of the trip's start."""
+    went = F.greatest(F.col("last_dist").cast("long") - F.col("first_dist"), F.lit(0))
+    sums = trips.groupBy("highway", epoch_floor(F.col("trip_start"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("lane_changes").alias("lane_changes"), F.sum(went).alias("cells"))
+    return sums.where(F.col("hour").isNotNull()).withColumn("rate", F.try_divide(100.0 * F.col("lane_changes"), F.col("cells").cast("double")))
+
+
 def trip_time_quantiles(trips: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile duration of completed trips per highway."""
     done = trips.where(F.col("exited") & (F.col("trip_end") > F.col("trip_start")))

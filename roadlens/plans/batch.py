@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators import alerts, kinematics, metrics, quality, reports, road, trips
+from roadlens.operators import alerts, collisions, forecast, history, kinematics, metrics, quality, reports, road, traffic_map, trips
 from roadlens.sources import changes, wire
 from roadlens.sources.tables import read_table
 
@@ -107,6 +107,11 @@ def unwrap_change_events(spark: SparkSession, base: str) -> DataFrame:
     return changes.unwrap_events(read_table(spark, base, "position_changes"))
 
 
+def position_document_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every position document, replayed from the change feed."""
+    return history.position_document_history(read_table(spark, base, "position_changes"))
+
+
 def conform_positions(spark: SparkSession, base: str) -> DataFrame:
     """Stored documents with their declared types and an event-time timestamp."""
     return reports.conform_positions(_reports(spark, base))
@@ -182,6 +187,11 @@ def dashboard_alert_rows(spark: SparkSession, base: str) -> DataFrame:
     return alerts.alert_rows(risk_summary_job(spark, base))
 
 
+def trajectory_gaps_by_window(spark: SparkSession, base: str) -> DataFrame:
+    """Per highway and window, vehicles with a lost report between their last two points, and speeds with and without."""
+    return alerts.trajectory_gaps(_kinematics(spark, base))
+
+
 def tumbling_window_summary(spark: SparkSession, base: str) -> DataFrame:
     """Vehicles, speeders and top speed per highway in non-overlapping one-minute windows."""
     return kinematics.tumbling_window_summary(_reports(spark, base))
@@ -337,6 +347,31 @@ def highway_status(spark: SparkSession, base: str) -> DataFrame:
     return trips.highway_status(trips.vehicle_state(_reports(spark, base)))
 
 
+def lane_change_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Lane changes per hundred cells travelled, per highway and hour in which trips start."""
+    return trips.lane_change_rate(vehicle_trips(spark, base))
+
+
+def traffic_speed_map(spark: SparkSession, base: str) -> DataFrame:
+    """Speed, flow and density per 50-cell section and five minutes, to see where and when traffic slows down."""
+    return traffic_map.traffic_speed_map(_points(spark, base), _highways(spark, base))
+
+
+def collision_log(spark: SparkSession, base: str) -> DataFrame:
+    """One entry per collision or pile-up of vehicles that fell silent near each other."""
+    return collisions.collision_log(crash_suspects(spark, base), _highways(spark, base))
+
+
+def cloned_plates(spark: SparkSession, base: str) -> DataFrame:
+    """Plates on two highways at the same time, a sign of a cloned plate or transmitter."""
+    return collisions.cloned_plates(vehicle_trips(spark, base), _highways(spark, base))
+
+
+def arrival_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Forecast, one minute into a trip, of the time left on the highway, learned from earlier trips."""
+    return forecast.arrival_forecast(_points(spark, base), _highways(spark, base))
+
+
 # --- data quality -------------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:

@@ -289,6 +289,11 @@ def hourly_traffic_job(source: DataFrame, out: str, checkpoint: str, trigger: di
 
 # --- ingestion ------------------------------------------------------------------
 
+def append_job(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Appends each row of the stream to a Parquet table, exactly once."""
+    return _start(source, checkpoint, trigger or {"processingTime": "1 second"}, path=out)
+
+
 def dedupe_documents_job(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Passes each stored document id once, in whatever order and however late its copies come.
 

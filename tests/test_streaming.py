@@ -64,14 +64,15 @@ def test_speeding_job_equals_batch_across_restarts(spark, staged):
     assert _rows(got) == _rows(_batch_summary(rep).select(*got.columns))
 
 
-def test_fast_clock_closes_no_windows(spark, staged):
-    """One sender's clock is an hour ahead; one file per batch, with a restart, still equals batch."""
+@pytest.mark.parametrize("seconds", [3600, 1e13, 1e300])
+def test_fast_clock_closes_no_windows(spark, staged, seconds):
+    """One sender's clock is an hour or absurdly far ahead; one file per batch, with a restart, still equals batch."""
     stage_root, rep = staged
     root = fresh_path(spark, "fast_clock_test")
     first = spark.read.parquet(f"{stage_root}/all/part=1").orderBy("stored_at", "_id").limit(1)
     # A made-up report for the test.
     ahead = first.withColumn("_id", F.lit("f" * 24)).withColumn("plate", F.lit("FASTCLK")).withColumn(
-        "unix_time", F.unix_seconds("stored_at").cast("double") + 3600).select(*rep.columns)
+        "unix_time", F.unix_seconds("stored_at").cast("double") + seconds).select(*rep.columns)
     ahead.write.parquet(f"{root}/in/0")
     for part in range(1, 5):
         spark.read.parquet(f"{stage_root}/all/part={part}").write.parquet(f"{root}/in/{part}")
