@@ -1,30 +1,10 @@
-"""Reading input tables and writing intermediate results that outlive executors."""
+"""Reading input tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadlens.session import fresh_path
-
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once under the shared folder and read back, which cuts its lineage.
-
-    Its shuffle files are deleted at once, not when the driver next happens to
-    collect its garbage.
-    """
-    path, conf = fresh_path(df.sparkSession, label), df.sparkSession.conf
-    before = conf.get(CLEANUP, "false")
-    conf.set(CLEANUP, "true")
-    try:
-        df.write.parquet(path)
-    finally:
-        conf.set(CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

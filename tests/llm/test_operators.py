@@ -8,9 +8,10 @@ import zlib
 import numpy as np
 import pytest
 
-from roadlens.llm import chat, components, mixing, near_duplicates, personal_data, repeats, token_counts, token_files, toxicity
+from roadlens.llm import chat, mixing, near_duplicates, personal_data, repeats, token_counts, token_files, toxicity
 from roadlens.llm.decontamination import benchmark_passages
 from roadlens.llm.fingerprints import fingerprints, lexicon, likeness
+from roadlens.operators.graph import components
 
 DRAW = random.Random(3)
 VOCABULARY = ["".join(DRAW.choices("abcdeéö", k=DRAW.randint(2, 8))) for _ in range(3000)]
@@ -63,7 +64,7 @@ def test_near_copies_among_texts_with_a_common_passage(spark):
 
 def test_chains_of_links_are_one_component(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 30)] + [(50, 40)], "a long, b long")
-    assert {(r["node"], r["root"]) for r in components.components(edges, "a", "b").collect()} == {(i, 1) for i in range(1, 31)} | {(50, 40), (40, 40)}
+    assert {(r["node"], r["root"]) for r in components(edges, "a", "b").collect()} == {(i, 1) for i in range(1, 31)} | {(50, 40), (40, 40)}
 
 
 def test_benchmark_items_are_found(spark, docs, none):
