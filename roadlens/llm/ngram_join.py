@@ -31,6 +31,8 @@ SLOTS, PART = 1 << 24, 1 << 16
 COMMON = 500
 #: Texts whose shingles are told apart at once: their number takes 12 bits of a key.
 ROWS = 1 << 12
+#: Bits of a set's digest.  Each tells whether the shingles that fall on it are odd in number.
+BITS = 1 << 10
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +124,19 @@ def join_keys(found: np.ndarray, sizes: np.ndarray, counts: np.ndarray, common:
     return np.concatenate(texts), np.concatenate(keys)
 
 
+def parities(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The digest of each set, as 64-bit numbers: two sets differ in at least as many shingles as digest bits."""
+    ends, out = np.append(0, np.cumsum(sizes)), [np.zeros((0, BITS // 64), np.int64)]
+    for i in range(0, len(sizes), ROWS):
+        many = sizes[i:i + ROWS]
+        bit = ((found[ends[i]:ends[i + len(many)]] >> np.uint64(24)) % np.uint64(BITS)).astype(np.int64)
+        odd = np.bincount(np.repeat(np.arange(len(many)), many) * BITS + bit, minlength=len(many) * BITS) & 1
+        out.append(np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, BITS // 64))
+    return np.concatenate(out)
+
+
 def signatures(texts: DataFrame, counts: np.ndarray, common: float) -> DataFrame:
-    """``(id, n, low, high, keys)`` of each text: its shingles' number, a 128-bit sum of them, and its keys."""
+    """``(id, n, low, high, keys, bits)`` of each text: its shingles' number, a 128-bit sum of them, its keys and its digest."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = wordhash.utf8(batch.column(1))
@@ -136,10 +149,12 @@ def signatures(texts: DataFrame, counts: np.ndarray, common: float) -> DataFrame
                 cuts = np.append(0, np.cumsum(np.bincount(text, minlength=j - i))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(i, j - i), pa.array(sizes.astype(np.int64)), *[pa.array((s[ends[1:]] - s[ends[:-1]]).view(np.int64)) for s in sums],
-                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys))], ["id", "n", "low", "high", "keys"])
+                     pa.ListArray.from_arrays(pa.array(cuts), pa.array(keys)),
+                     pa.ListArray.from_arrays(pa.array(np.arange(j - i + 1, dtype=np.int32) * (BITS // 64)), pa.array(parities(found, sizes).ravel()))],
+                    ["id", "n", "low", "high", "keys", "bits"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(sign, f"id {kind}, n long, low long, high long, keys array<long>")
+    return texts.mapInArrow(sign, f"id {kind}, n long, low long, high long, keys array<long>, bits array<long>")
 
 
 def similar(shared: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -152,6 +167,14 @@ def tokens(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return found, np.ones(len(found)), sizes
 
 
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(id, head)`` whose digests allow them to be similar: all that are, and few others."""
+    one = sets.select("id", "n", "bits")
+    both = pairs.join(one, "id").join(one.toDF("head", "other_n", "other_bits"), "head")
+    apart = F.aggregate(F.zip_with("bits", "other_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda a, b: a + b)
+    return both.where(9 * apart <= F.col("n") + F.col("other_n")).select("id", "head").distinct()
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(id, head)`` that are similar."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,16 +208,17 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     counts = shingle_counts(texts)
     signed = saved(signatures(texts, counts, graded(max(common, 4 * 2 ** (counts.mean() / 8)))), "signed")
-    sets = saved(signed.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"), F.first("keys").alias("keys")), "sets")
+    sets = saved(signed.where("n > 0").groupBy("low", "high").agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("n", "keys", "bits")]), "sets")
     entries = sets.select("id", F.explode("keys").alias("key"))
     crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = saved(entries.join(crowded, "key"), "entries")
     # The text that shares most keys is likely the one that others were copied from.
     ranks = saved(entries.groupBy("id").agg(F.sum("n").alias("rank")), "ranks")
-    whole = saved(texts.join(ranks, "id", "left_semi").distinct(), "texts")
     heads = entries.join(ranks, "id").groupBy("key").agg(F.max(F.struct("rank", "id"))["id"].alias("head"))
     entries = saved(entries.join(heads, "key").select("key", "id", "head"), "headed")
-    near = saved(verified(entries.where("id <> head").select("id", "head").distinct(), whole), "links")
+    pairs = saved(possible(entries.where("id <> head").select("id", "head").distinct(), sets), "pairs")
+    named = saved(pairs.select("id").union(pairs.select("head")).distinct(), "named")
+    near = saved(verified(pairs, texts.join(named, "id", "left_semi").distinct()), "links")
     roots = components(near, "id", "head")
     # All of a key's texts were compared with its head.  Others of different groups are still to be compared.
     placed = entries.where("id <> head").join(roots.toDF("id", "root"), "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
@@ -202,7 +226,8 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("id").alias("first")).where("low < high")
     apart = saved(placed.join(mixed, "key").select("id", "root", "first"), "apart")
     families = components(apart.select("id", "first"), "id", "first").toDF("id", "family")
-    more = links_in_families(apart.select("id", "root").distinct().join(families, "id").join(whole, "id"), tokens, similar)
+    placed = saved(apart.select("id", "root").distinct().join(families, "id"), "families")
+    more = links_in_families(saved(texts.join(placed, "id").distinct(), "texts"), tokens, similar)
     roots = components(near.unionByName(more), "id", "head")
     classes = sets.select("low", "high", F.col("id").alias("node")).join(roots, "node", "left")
     return signed.join(classes, ["low", "high"], "left").groupBy("id").agg(
