@@ -10,7 +10,7 @@ reports is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import epoch_floor
@@ -193,6 +193,34 @@ def vehicle_state(reports: DataFrame, as_of: float | None = None, stall_after: f
     )
 
 
+def state_changes(reports: DataFrame, stall_after: float = 4.0, clear_after: float = 40.0, late_after: float = 60.0) -> DataFrame:
+    """``(highway, plate, since, state)`` for each change of a vehicle's state, its first one included.
+
+    The states are those of :func:`vehicle_state`.  Reports stored more than
+    ``late_after`` seconds after their time are skipped, and the log ends that
+    long before the last arrival, so that later reports can't change it.
+    """
+    end = reports.agg(F.max(F.unix_micros("stored_at")) / F.lit(1_000_000.0) - F.lit(float(late_after))).scalar()
+    timely = F.unix_micros("stored_at") / F.lit(1_000_000.0) - F.col("unix_time") <= F.lit(float(late_after))
+    kept = kept_reports(reports).where(F.coalesce(timely, F.lit(True)) & (F.col("unix_time") < end))
+    exited = F.coalesce(~F.col("in_lane"), F.lit(False))
+    seen = kept.groupBy(*VEHICLE, "unix_time").agg(F.max_by(exited, F.struct("dist", "lane", "_id")).alias("exited"))
+    # The end counts as one more moment of each vehicle, at which only silence can have changed its state.
+    ends = kept.select(*VEHICLE).distinct().select(*VEHICLE, end.alias("unix_time"), F.lit(None).cast("boolean").alias("exited"))
+    block = F.floor(F.col("unix_time") / F.lit(float(BLOCK_SECONDS))).cast("long")
+    rows = with_previous(seen.unionByName(ends), VEHICLE, block, ["unix_time"], ["unix_time", "exited"], prefix="_p_")
+    now, before, left = F.col("unix_time"), F.col("_p_unix_time"), F.col("_p_exited")
+    stalled, cleared = before + F.lit(float(stall_after)), before + F.lit(float(stall_after + clear_after))
+    new = before.isNull() | (F.col("exited") != left) | (~left & (stalled < now))
+
+    def change(condition: Column, since: Column, state: Column) -> Column:
+        return F.when(condition, F.struct(since.alias("since"), state.alias("state")))
+
+    found = F.array(change(~left & (stalled < now), stalled, F.lit("stalled")), change(~left & (cleared < now), cleared, F.lit("cleared")),
+                    change(F.col("exited").isNotNull() & new, now, F.when(F.col("exited"), "exited").otherwise("moving")))
+    return rows.select(*VEHICLE, F.explode(F.array_compact(found)).alias("c")).select(*VEHICLE, "c.since", "c.state")
+
+
 def highway_status(state: DataFrame) -> DataFrame:
     """Vehicles on the road, moving, suspected collisions and exits per highway."""
     s = F.col("state")

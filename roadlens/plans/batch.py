@@ -342,6 +342,11 @@ def vehicle_state(spark: SparkSession, base: str) -> DataFrame:
     return trips.vehicle_state(_reports(spark, base))
 
 
+def vehicle_state_changes(spark: SparkSession, base: str) -> DataFrame:
+    """When each vehicle started to move, left, fell silent and was cleared, one row per change."""
+    return trips.state_changes(_reports(spark, base))
+
+
 def highway_status(spark: SparkSession, base: str) -> DataFrame:
     """Vehicles on the road, moving vehicles, suspected collisions and exits per highway."""
     return trips.highway_status(trips.vehicle_state(_reports(spark, base)))

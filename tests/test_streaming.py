@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.operators import alerts, kinematics
+from roadlens.operators import alerts, kinematics, trips
 from roadlens.schema import POSITION_REPORTS, WIRE_LINES
 from roadlens.session import fresh_path
 from roadlens.sources import archive, wire
-from roadlens.streaming import jobs, sinks
+from roadlens.streaming import jobs, sinks, vehicle_log
 
 NOW = {"availableNow": True}
 BEATS = T.StructType([T.StructField("unix_time", T.DoubleType())])
@@ -213,3 +213,38 @@ def test_late_report_is_dropped_and_windows_emitted_once(spark):
     assert got[15] == 1 and got[30] == 1
     archived = spark.read.parquet(f"{root}/kin").where(F.col("plate") == "AAAAAAA").collect()
     assert {r.window_start - t0: r.n_points for r in archived} == {15: 2, 30: 2}
+
+
+@pytest.mark.parametrize("stops", [["part=1", "part=2", "part=3", "part=4"], ["part=[1234]"]])
+def test_vehicle_log_equals_batch_however_it_is_cut(spark, staged, stops):
+    """One report's clock is a day ahead; the log is the same in one run as with a restart after each file."""
+    stage_root, rep = staged
+    root = fresh_path(spark, "vehicle_log_test")
+    # Made-up: the first report of the feed, sent again by a vehicle of its own with a clock that runs ahead.
+    first = rep.orderBy("stored_at").limit(1)
+    ahead = first.withColumn("_id", F.lit("ahead")).withColumn("plate", F.lit("AHEAD01")).withColumn("unix_time", F.col("unix_time") + 86400)
+    ahead.select(*[f.name for f in POSITION_REPORTS]).write.parquet(f"{root}/in")
+    beats = _heartbeats(spark, root)
+
+    def run(folder):
+        vehicle_log.vehicle_log_job(_source(spark, folder), f"{root}/out", f"{root}/ck", NOW, beats).awaitTermination()
+
+    run(f"{root}/in")
+    for name in stops:
+        spark.read.schema(POSITION_REPORTS).parquet(f"{stage_root}/all/{name}").coalesce(1).sortWithinPartitions("stored_at").write.mode("append").parquet(f"{root}/in")
+        run(f"{root}/in")
+    last = rep.agg(F.max(F.unix_micros("stored_at"))).first()[0] / 1e6
+    spark.createDataFrame([(last + 1,)], BEATS).write.mode("append").parquet(f"{root}/beats")
+    run(f"{root}/in")
+    got = spark.read.parquet(f"{root}/out").where(F.col("since") < last - 60)
+    assert _rows(got) == _rows(trips.state_changes(rep))
+
+
+def test_vehicle_log_of_one_vehicle():
+    """Reports at 0, 4 and 9 s, an exit at 60 s told twice, and a return at 70 s."""
+    due = [(0.0, 1, 0, "a", False), (4.0, 2, 0, "b", False), (9.0, 3, 0, "c", False),
+           (60.0, 8, 0, "d", False), (60.0, 9, 0, "e", True), (61.0, 9, 0, "f", True), (70.0, 0, 0, "g", False)]
+    want = [(0.0, "moving"), (8.0, "stalled"), (9.0, "moving"), (13.0, "stalled"), (53.0, "cleared"), (60.0, "exited"),
+            (70.0, "moving"), (74.0, "stalled")]
+    assert vehicle_log.follow(None, None, due, 114.0, 4.0, 40.0) == ("stalled", 70.0, want)
+    assert vehicle_log.follow("stalled", 70.0, [], 114.5, 4.0, 40.0) == ("cleared", 70.0, [(114.0, "cleared")])
