@@ -8,13 +8,17 @@ where and when they were spent.  A movement meets few sections and periods
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import FARTHEST
+from roadlens.operators.graph import components
+from roadlens.sources.staged import saved
 
 SECTION = 50
 PERIOD = 300
+#: Cells per second below which traffic is congested: vehicles that drive at all cover a cell in two seconds.
+SLOW = 0.5
 
 
 def movements(points: DataFrame, highways: DataFrame) -> DataFrame:
@@ -55,3 +59,34 @@ def traffic_speed_map(points: DataFrame, highways: DataFrame, section: int = SEC
     return sums.where(F.col("seconds") >= least).select(
         "highway", "section", "period", "seconds", "cells", (F.col("cells") / F.col("seconds")).alias("mean_speed"),
         (F.col("seconds") / room).alias("density"), (3600 * F.col("cells") / room).alias("flow"))
+
+
+def congestion_events(speed_map: DataFrame, section: int = SECTION, period: int = PERIOD, slow: float = SLOW) -> DataFrame:
+    """One row per stretch of slow traffic, followed through space and time, with the seconds that vehicles lost in it.
+
+    ``speed_map`` is the result of :func:`traffic_speed_map`.  Its slow rows
+    belong together where they touch: in neighbouring sections of a period or
+    neighbouring periods of a section.  An event is named by its first part.
+    ``delay`` compares the time spent with the highway's speed outside of
+    slow parts; it is null where all traffic was slow.
+    """
+    parts = saved(speed_map.select("highway", "section", "period", "seconds", "cells", (F.round("mean_speed", 9) < slow).alias("slow")), "speed-map")
+    free = parts.where(~F.col("slow")).groupBy("highway").agg((F.sum("cells") / F.sum("seconds")).alias("free_speed"))
+    # Nodes are ordered by period, then section, so the root of a component is its first part.
+    node = F.struct("highway", "period", "section")
+    jams = parts.where("slow").select(node.alias("node"), "seconds", "cells")
+
+    def beside(periods: int, sections: int) -> Column:
+        return F.struct(F.col("node.highway").alias("highway"), (F.col("node.period") + periods).alias("period"),
+                        (F.col("node.section") + sections).alias("section"))
+
+    near = jams.select("node", F.explode(F.array(beside(0, section), beside(period, 0))).alias("other"))
+    edges = near.join(jams.select(F.col("node").alias("other")), "other", "left_semi")
+    roots = components(edges, "node", "other")
+    events = jams.join(roots, "node", "left").groupBy(F.coalesce("root", "node").alias("first")).agg(
+        F.max("node.period").alias("last_period"), F.min("node.section").alias("section_from"), F.max("node.section").alias("section_to"),
+        F.count("*").alias("parts"), F.sum("seconds").alias("seconds"), F.sum("cells").alias("cells"))
+    named = events.select(F.col("first.highway").alias("highway"), F.col("first.period").alias("first_period"),
+                          F.col("first.section").alias("first_section"), *events.columns[1:])
+    return named.join(free, "highway", "left").withColumn(
+        "delay", F.col("seconds") - F.col("cells") / F.col("free_speed")).drop("free_speed")

@@ -362,6 +362,11 @@ def traffic_speed_map(spark: SparkSession, base: str) -> DataFrame:
     return traffic_map.traffic_speed_map(_points(spark, base), _highways(spark, base))
 
 
+def congestion_events(spark: SparkSession, base: str) -> DataFrame:
+    """Each stretch of slow traffic from its start to its end, with the time that vehicles lost in it."""
+    return traffic_map.congestion_events(traffic_speed_map(spark, base))
+
+
 def collision_log(spark: SparkSession, base: str) -> DataFrame:
     """One entry per collision or pile-up of vehicles that fell silent near each other."""
     return collisions.collision_log(crash_suspects(spark, base), _highways(spark, base))
