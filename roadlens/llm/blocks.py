@@ -21,6 +21,10 @@ from roadlens.llm import wordhash
 ROWS, BYTES = 2048, 8 << 20
 #: Columns of the matrices multiplied at once.
 COLUMNS = 2048
+#: A token is multiplied if more than one in so many pairs of texts share it: adding up one pair costs as much.
+FREQUENT = 100
+#: Shared tokens added at once.
+MEETINGS = 1 << 22
 
 #: From texts (bytes and bounds) to their distinct tokens, a weight for each, and the tokens per text.
 Tokens = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -29,7 +33,11 @@ Rule = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def shared_weights(tokens: np.ndarray, weights: np.ndarray, rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Matrix of the weight that each text of ``left`` shares with each of ``right``."""
+    """Matrix of the weight that each text of ``left`` shares with each of ``right``.
+
+    Tokens of many texts are multiplied as matrices.  The others, by far the
+    most, are only added where they meet.
+    """
     known, column = np.unique(tokens, return_inverse=True)
     place = [np.full(rows.max(initial=-1) + 1, -1) for _ in range(2)]
     sides = []
@@ -37,8 +45,10 @@ def shared_weights(tokens: np.ndarray, weights: np.ndarray, rows: np.ndarray, le
         at[texts] = np.arange(len(texts))
         sides.append(np.flatnonzero(at[rows] >= 0))
     counts = [np.bincount(column[side], minlength=len(known)) for side in sides]
-    both = np.flatnonzero(counts[0] * counts[1])
+    meetings = counts[0] * counts[1]
     out = np.zeros((len(left), len(right)), np.float32)
+    often = meetings * FREQUENT > out.size
+    both = np.flatnonzero(often)
     for start in range(0, len(both), COLUMNS):
         slot = np.full(len(known), -1)
         slot[both[start:start + COLUMNS]] = np.arange(len(both[start:start + COLUMNS]))
@@ -49,6 +59,20 @@ def shared_weights(tokens: np.ndarray, weights: np.ndarray, rows: np.ndarray, le
             part[at[rows[mine]], slot[column[mine]]] = 1 if parts else weights[mine]
             parts.append(part)
         out += parts[0] @ parts[1].T
+
+    mine = sides[0][((meetings > 0) & ~often)[column[sides[0]]]]
+    others = sides[1][np.argsort(column[sides[1]], kind="stable")]
+    first = (np.cumsum(counts[1]) - counts[1])[column[mine]]
+    times = counts[1][column[mine]]
+    ends = np.append(0, np.cumsum(times))
+    i = 0
+    while i < len(mine):
+        j = max(i + 1, int(np.searchsorted(ends, ends[i] + MEETINGS, "right")) - 1)
+        n = times[i:j]
+        met = others[np.repeat(first[i:j] - ends[i:j], n) + np.arange(ends[i], ends[j])]
+        cells = np.repeat(place[0][rows[mine[i:j]]] * len(right), n) + place[1][rows[met]]
+        out += np.bincount(cells, np.repeat(weights[mine[i:j]], n), out.size).reshape(out.shape)
+        i = j
     return out
 
 

@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from roadlens.llm import near_duplicates
+from roadlens.llm import blocks, near_duplicates
 from roadlens.llm.ngram_join import ngram_join
 from roadlens.llm.periodic_runs import periodic_runs
 from roadlens.llm.ranked_search import search
@@ -156,3 +157,16 @@ def test_near_duplicates_against_brute_force(spark):
     assert sum(found[a] == found[b] for a, b in pairs) >= 0.99 * len(pairs)
     loose = smallest_reachable(list(sets), lambda a, b: likeness(a, b) >= 0.7)
     assert all(loose[i] == loose[c] for i, c in found.items())
+
+
+@pytest.mark.parametrize("frequent", [0, 100, 10**9])
+def test_shared_weights_of_frequent_and_rare_tokens(monkeypatch, frequent):
+    monkeypatch.setattr(blocks, "FREQUENT", frequent)
+    monkeypatch.setattr(blocks, "MEETINGS", 50)
+    draw = np.random.default_rng(1)
+    texts = [np.unique(np.concatenate([[1, 2], draw.integers(3, 300, 40)])) for _ in range(30)]
+    rows = np.repeat(np.arange(30), [len(t) for t in texts])
+    left, right = np.arange(12), np.arange(12, 30)
+    tokens = np.concatenate(texts)
+    found = blocks.shared_weights(tokens, 1.0 + tokens % 3, rows, left, right)
+    assert found.tolist() == [[sum(1.0 + t % 3 for t in set(texts[a]) & set(texts[b])) for b in right] for a in left]
