@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from roadlens.llm import blocks, near_duplicates
+from roadlens.llm import blocks, near_duplicates, ngram_join as joins
 from roadlens.llm.ngram_join import ngram_join
 from roadlens.llm.periodic_runs import periodic_runs
 from roadlens.llm.ranked_search import search
@@ -170,3 +170,19 @@ def test_shared_weights_of_frequent_and_rare_tokens(monkeypatch, frequent):
     tokens = np.concatenate(texts)
     found = blocks.shared_weights(tokens, 1.0 + tokens % 3, rows, left, right)
     assert found.tolist() == [[sum(1.0 + t % 3 for t in set(texts[a]) & set(texts[b])) for b in right] for a in left]
+
+
+def test_digests_tell_long_sets_apart():
+    draw = np.random.default_rng(2)
+    sets = [np.sort(draw.integers(0, 1 << 52, n, dtype=np.uint64)) for n in (5000, 5000, 10)]
+    bits, lengths = joins.parities(np.concatenate(sets), np.array([5000, 5000, 10]))
+    assert lengths.tolist() == [8192 // 64, 8192 // 64, 1024 // 64]
+    apart = np.bitwise_count(bits[:128] ^ bits[128:256]).sum()
+    assert 10_000 / 9 < apart <= 10_000
+
+
+def test_join_of_long_texts_with_digests_of_two_lengths(spark):
+    words = [f"w{i}" for i in range(1100)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:1000])), (3, " ".join(words[:700]))]
+    found = ngram_join(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(found) == [(1, 1096, 1), (2, 996, 1), (3, 696, 3)]
