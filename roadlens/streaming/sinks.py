@@ -69,7 +69,8 @@ def read_appended_with_batch(spark: SparkSession, path: str, schema=None) -> Dat
     df = reader.parquet(f"{path.rstrip('/')}/{BATCH_COL}=*/{ATTEMPT_COL}=*").withColumn(
         BATCH_COL, F.col(BATCH_COL).cast("long")).withColumn(ATTEMPT_COL, F.col(ATTEMPT_COL).cast("string"))
     newest = df.groupBy(BATCH_COL).agg(F.max(ATTEMPT_COL).alias("_newest"))
-    kept = df.join(newest, BATCH_COL).where(F.col(ATTEMPT_COL) == F.col("_newest"))
+    # One row per batch.  Dealing the log by batch instead would put a large batch into one task.
+    kept = df.join(F.broadcast(newest), BATCH_COL).where(F.col(ATTEMPT_COL) == F.col("_newest"))
     return kept.drop(ATTEMPT_COL, "_newest")
 
 

@@ -248,3 +248,17 @@ def test_vehicle_log_of_one_vehicle():
             (70.0, "moving"), (74.0, "stalled")]
     assert vehicle_log.follow(None, None, due, 114.0, 4.0, 40.0) == ("stalled", 70.0, want)
     assert vehicle_log.follow("stalled", 70.0, [], 114.5, 4.0, 40.0) == ("cleared", 70.0, [(114.0, "cleared")])
+
+
+def test_a_log_is_not_dealt_by_batch(spark, staged):
+    """A batch of any size is read by as many tasks as it has files."""
+    log = f"{fresh_path(spark, 'dealt_test')}/log"
+    sinks.write_batch(staged[1].limit(10), log, 0)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = sinks.read_appended(spark, log)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
