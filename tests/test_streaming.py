@@ -262,3 +262,14 @@ def test_a_log_is_not_dealt_by_batch(spark, staged):
     finally:
         spark.conf.set(key, before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_state_is_on_disk_and_sized_to_the_batches(spark, staged):
+    root = fresh_path(spark, "state_test")
+    staged[1].limit(50).write.parquet(f"{root}/in")
+    source = spark.readStream.schema(staged[1].schema).parquet(f"{root}/in")
+    with jobs.state_partitions(spark, rows=jobs.STATE_ROWS * 17 + 1) as n:
+        assert n >= 18
+    with jobs.state_partitions(spark, 2):
+        jobs.stall_sessions_job(source, f"{root}/out", f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    assert "RocksDB" in "".join(r[0] for r in spark.read.text(f"{root}/checkpoint/offsets/0").collect())
