@@ -32,7 +32,7 @@ def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: in
     vehicle (see :mod:`roadlens.operators.sequence`), so a vehicle with very
     many reports still spreads over many tasks.
     """
-    rows = documents_of_vehicles(reports, block_seconds)
+    rows = documents_of_vehicles(reports, ["in_lane"], block_seconds)
     prev = with_previous(rows, VEHICLE, None, ORDER, ["unix_time", "dist", "lane", "in_lane"], prefix="_p_")
     first = (
         F.col("_p_unix_time").isNull()
@@ -50,16 +50,20 @@ def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: in
     )
 
 
-def documents_of_vehicles(reports: DataFrame, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+def documents_of_vehicles(reports: DataFrame, cols: list[str], block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Reports under the report rules, one row per stored document, with their time block.
 
+    Besides vehicle and order they have only ``cols``, which should all be
+    needed: a lookback shares one shuffle between its branches if both read the same columns.
+
     Copies share their time, hence their block, so deduplicating on
     ``(highway, plate, _block, _id)`` is the same as deduplicating by
     ``_id``.  The deduplication is a partial aggregate: any number of copies
     collapse before the shuffle.
     """
     block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
-    return kept_reports(reports).withColumn("_block", block).dropDuplicates(["highway", "plate", "_block", "_id"])
+    rows = kept_reports(reports).select(*VEHICLE, *ORDER, *cols, block.alias("_block"))
+    return rows.dropDuplicates([*VEHICLE, "_block", "_id"])
 
 
 def trips_from_points(points: DataFrame) -> DataFrame:
@@ -151,7 +155,7 @@ def cell_throughput(points: DataFrame, highways: DataFrame) -> DataFrame:
 
 def reporting_gaps(reports: DataFrame, max_gap: float = TRIP_GAP) -> DataFrame:
     """Intervals between consecutive reports of each vehicle, gaps over ``max_gap`` left out."""
-    rows = documents_of_vehicles(reports)
+    rows = documents_of_vehicles(reports, [])
     prev = with_previous(rows, VEHICLE, None, ORDER, ["unix_time"], prefix="_p_")
     gaps = prev.select("highway", (F.col("unix_time") - F.col("_p_unix_time")).alias("gap"))
     return gaps.where(F.col("gap").isNotNull() & (F.col("gap") <= F.lit(float(max_gap))))

@@ -52,3 +52,9 @@ def test_copies_collapse_before_the_shuffle(spark, smoke, name, partial):
     """A group of copies, however large, is reduced by a map-side partial aggregate."""
     plan = _plan(getattr(batch, name)(spark, smoke))
     assert partial in plan
+
+
+@pytest.mark.parametrize("name", ["vehicle_trips", "backward_steps", "reporting_gap_quantiles"])
+def test_branches_of_a_lookback_read_the_same_columns(spark, smoke, name):
+    """Otherwise each branch would shuffle all reports once more."""
+    assert len(set(re.findall(r"ReadSchema: struct<([^>]*)>", _plan(getattr(batch, name)(spark, smoke))))) == 1
