@@ -21,7 +21,9 @@ TEXTUAL = {"json", "csv", "xml"}
 def store_documents(reports: DataFrame, path: str, fmt: str) -> None:
     """Writes reports as the store keeps them: ``unix_time`` and ``in_lane`` as text.  ``path`` must be new."""
     lane = F.when(F.col("in_lane"), "True").when(~F.col("in_lane"), "False")
-    reports.withColumn("unix_time", F.col("unix_time").cast("string")).withColumn("in_lane", lane).write.format(fmt).mode("errorifexists").save(path)
+    # Text repeats each field's name in every row, so it is a small part of its size when compressed.
+    packed = {"compression": "gzip"} if fmt in TEXTUAL else {}
+    reports.withColumn("unix_time", F.col("unix_time").cast("string")).withColumn("in_lane", lane).write.format(fmt).options(**packed).mode("errorifexists").save(path)
 
 
 def declared(documents: DataFrame) -> DataFrame:

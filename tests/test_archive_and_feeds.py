@@ -94,3 +94,11 @@ def test_absurd_reports_change_no_other_rows(spark, smoke, with_far_reports, nam
     road = "highway_a" if "highway_a" in found.columns else "highway"
     assert rows(found.where(F.col(road) != "Far road")) == rows(query(spark, smoke))
     found.where(F.col(road) == "Far road").collect()
+
+
+def test_text_feeds_are_stored_compressed(spark, smoke):
+    path = f"{fresh_path(spark, 'packed_test')}/json"
+    reports = spark.read.parquet(f"{smoke}/position_reports.parquet").limit(20)
+    feeds.store_documents(reports, path, "json")
+    assert all(name.endswith(".json.gz") for name in spark.read.text(path).inputFiles())
+    assert feeds.read_feed(spark, path, "json").count() == 20
