@@ -10,18 +10,35 @@ reports is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.columns import epoch_floor
 from roadlens.operators.reports import VEHICLE, kept_reports
-from roadlens.operators.sequence import running_count, with_previous
+from roadlens.operators.sequence import with_previous
 
 TRIP_GAP = 40.0
 BLOCK_SECONDS = 600
 ORDER = ["unix_time", "dist", "lane", "_id"]
 
 
+def vehicle_blocks(reports: DataFrame, cols: list[str], block_seconds: int = BLOCK_SECONDS) -> DataFrame:
+    """Reports under the report rules as one row per vehicle and time block: ``_key``, ``_block`` and ``points`` in order.
+
+    A point has the columns of ``ORDER``, then ``cols``.  Copies of a stored
+    row are equal, so the set holds them once; any number of them collapse
+    before the shuffle, which is the only one that moves reports.
+    """
+    block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
+    return kept_reports(reports).groupBy(F.struct(*VEHICLE).alias("_key"), block.alias("_block")).agg(
+        F.sort_array(F.collect_set(F.struct(*ORDER, *cols))).alias("points"))
+
+
+def _with_carry(blocks: DataFrame, carry: DataFrame) -> DataFrame:
+    """Adds what ``carry`` says of each block.  It has a short row for each, so it is the side to hold in memory."""
+    return blocks.join(carry.hint("shuffle_hash"), ["_key", "_block"], "left")
+
+
 def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: int = BLOCK_SECONDS) -> DataFrame:
     """Reports with their trip number and the previous report of the same trip.
 
@@ -29,41 +46,36 @@ def trip_points(reports: DataFrame, max_gap: float = TRIP_GAP, block_seconds: in
     ``gap`` (seconds since the vehicle's previous report, any trip), and
     ``prev_unix_time``, ``prev_dist``, ``prev_lane`` (null on a trip's first
     report).  Rows are ordered within ``block_seconds`` slices of each
-    vehicle (see :mod:`roadlens.operators.sequence`), so a vehicle with very
-    many reports still spreads over many tasks.
+    vehicle, so a vehicle with very many reports still spreads over many tasks.
     """
-    rows = documents_of_vehicles(reports, ["in_lane"], block_seconds)
-    prev = with_previous(rows, VEHICLE, None, ORDER, ["unix_time", "dist", "lane", "in_lane"], prefix="_p_")
-    first = (
-        F.col("_p_unix_time").isNull()
-        | F.coalesce(F.col("_p_in_lane") == F.lit(False), F.lit(False))
-        | (F.col("unix_time") - F.col("_p_unix_time") > F.lit(float(max_gap)))
+    def starts(before: Column, point: Column) -> Column:
+        return (before.isNull() | F.coalesce(before["in_lane"] == F.lit(False), F.lit(False))
+                | (point["unix_time"] - before["unix_time"] > F.lit(float(max_gap))))
+
+    # ``later``: where trips start after the block's first report, counted from 0.
+    later = F.array_compact(F.transform("points", lambda p, i: F.when((i > 0) & starts(F.get("points", i - 1), p), i)))
+    blocks = vehicle_blocks(reports, ["in_lane"], block_seconds).withColumn("later", later)
+    ends = blocks.select("_key", "_block", F.get("points", F.lit(0)).alias("_first"),
+                         F.element_at("points", -1).alias("_end"), F.size("later").cast("long").alias("_later"))
+    across = Window.partitionBy("_key").orderBy("_block")
+    entered = ends.withColumn("_before", F.lag("_end").over(across)).withColumn(
+        "_new", starts(F.col("_before"), F.col("_first")).cast("long"))
+    carry = entered.select("_key", "_block", "_before", (F.sum(F.col("_new") + F.col("_later")).over(across) - F.col("_later")).alias("_trip"))
+    joined = _with_carry(blocks, carry).select(
+        "_key", "points", "_trip", F.concat(F.array("_before"), "points").alias("befores"),
+        F.concat(F.array(F.lit(0)), "later", F.array(F.size("points"))).alias("cuts"))
+    # One row per trip and block, then one per report.
+    parts = joined.select("*", F.posexplode(F.slice("cuts", F.lit(1), F.size("cuts") - 1)).alias("_nth", "_from"))
+    length = F.get("cuts", F.col("_nth") + 1) - F.col("_from")
+    pairs = F.arrays_zip(F.slice("points", F.col("_from") + 1, length).alias("p"), F.slice("befores", F.col("_from") + 1, length).alias("b"))
+    rows = parts.select("_key", (F.col("_trip") + F.col("_nth")).alias("trip"), F.explode(pairs).alias("_pair")).select(
+        "_key", "trip", F.col("_pair.p").alias("p"), F.col("_pair.b").alias("b"))
+    flagged = rows.withColumn("first_in_trip", starts(F.col("b"), F.col("p")))
+    return flagged.select(
+        "_key.highway", "_key.plate", "p.unix_time", "p.lane", "p.dist", "p.in_lane", "p._id", "trip", "first_in_trip",
+        (F.col("p.unix_time") - F.col("b.unix_time")).alias("gap"),
+        *[F.when(~F.col("first_in_trip"), F.col(f"b.{c}")).alias(f"prev_{c}") for c in ("unix_time", "dist", "lane")],
     )
-    flagged = prev.withColumn("first_in_trip", first)
-    numbered = running_count(flagged, "first_in_trip", "trip")
-    return numbered.select(
-        "highway", "plate", "unix_time", "lane", "dist", "in_lane", "_id", "trip", "first_in_trip",
-        (F.col("unix_time") - F.col("_p_unix_time")).alias("gap"),
-        F.when(~F.col("first_in_trip"), F.col("_p_unix_time")).alias("prev_unix_time"),
-        F.when(~F.col("first_in_trip"), F.col("_p_dist")).alias("prev_dist"),
-        F.when(~F.col("first_in_trip"), F.col("_p_lane")).alias("prev_lane"),
-    )
-
-
-def documents_of_vehicles(reports: DataFrame, cols: list[str], block_seconds: int = BLOCK_SECONDS) -> DataFrame:
-    """Reports under the report rules, one row per stored document, with their time block.
-
-    Besides vehicle and order they have only ``cols``, which should all be
-    needed: a lookback shares one shuffle between its branches if both read the same columns.
-
-    Copies share their time, hence their block, so deduplicating on
-    ``(highway, plate, _block, _id)`` is the same as deduplicating by
-    ``_id``.  The deduplication is a partial aggregate: any number of copies
-    collapse before the shuffle.
-    """
-    block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
-    rows = kept_reports(reports).select(*VEHICLE, *ORDER, *cols, block.alias("_block"))
-    return rows.dropDuplicates([*VEHICLE, "_block", "_id"])
 
 
 def trips_from_points(points: DataFrame) -> DataFrame:
@@ -155,9 +167,11 @@ def cell_throughput(points: DataFrame, highways: DataFrame) -> DataFrame:
 
 def reporting_gaps(reports: DataFrame, max_gap: float = TRIP_GAP) -> DataFrame:
     """Intervals between consecutive reports of each vehicle, gaps over ``max_gap`` left out."""
-    rows = documents_of_vehicles(reports, [])
-    prev = with_previous(rows, VEHICLE, None, ORDER, ["unix_time"], prefix="_p_")
-    gaps = prev.select("highway", (F.col("unix_time") - F.col("_p_unix_time")).alias("gap"))
+    blocks = vehicle_blocks(reports, [])
+    ends = blocks.select("_key", "_block", F.element_at("points", -1).alias("_end"))
+    carry = ends.select("_key", "_block", F.lag("_end.unix_time").over(Window.partitionBy("_key").orderBy("_block")).alias("_before"))
+    steps = F.transform("points", lambda p, i: p["unix_time"] - F.when(i > 0, F.get("points", i - 1)["unix_time"]).otherwise(F.col("_before")))
+    gaps = _with_carry(blocks, carry).select("_key.highway", F.explode(steps).alias("gap"))
     return gaps.where(F.col("gap").isNotNull() & (F.col("gap") <= F.lit(float(max_gap))))
 
 

@@ -45,7 +45,7 @@ def test_counts_are_one_pass(spark, smoke):
 @pytest.mark.parametrize("name, partial", [
     ("vehicle_kinematics", "partial_collect_set"),
     ("tick_snapshot", "partial_max"),
-    ("vehicle_trips", "partial_first"),
+    ("vehicle_trips", "partial_collect_set"),
     ("dedupe_positions", "partial_min"),
 ])
 def test_copies_collapse_before_the_shuffle(spark, smoke, name, partial):
@@ -58,3 +58,12 @@ def test_copies_collapse_before_the_shuffle(spark, smoke, name, partial):
 def test_branches_of_a_lookback_read_the_same_columns(spark, smoke, name):
     """Otherwise each branch would shuffle all reports once more."""
     assert len(set(re.findall(r"ReadSchema: struct<([^>]*)>", _plan(getattr(batch, name)(spark, smoke))))) == 1
+
+
+@pytest.mark.parametrize("name", [
+    "backward_steps",
+])
+def test_a_lookback_needs_no_shuffle_to_remove_copies(spark, smoke, name):
+    """Copies are removed where the vehicle's reports are put in order, so the reports move once."""
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(getattr(batch, name)(spark, smoke)))
+    assert keys and not any("_id#" in key for key in keys)
