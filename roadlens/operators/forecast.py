@@ -41,7 +41,8 @@ def arrival_forecast(points: DataFrame, highways: DataFrame, after: float = 60.0
     overall = F.coalesce(earlier.agg(speed).scalar(), F.lit(1.0))
 
     asked = trips.where(F.col("trip_start") >= cut)
-    seen = points.select(*TRIP, "unix_time", F.struct(*ORDER).alias("at")).join(asked, TRIP).where(F.col("unix_time") <= F.col("trip_start") + after)
+    # No report of a trip comes before its start, so only the last part's reports have to find theirs.
+    seen = points.where(F.col("unix_time") >= cut).select(*TRIP, "unix_time", F.struct(*ORDER).alias("at")).join(asked, TRIP).where(F.col("unix_time") <= F.col("trip_start") + after)
     now = seen.groupBy(*TRIP, "trip_start", "trip_end", "first_dist", "size").agg(F.max("at").alias("now")).join(usual, "highway", "left")
     usual_speed = F.coalesce("usual", overall)
     pace = (F.greatest(F.col("now.dist") - F.col("first_dist"), F.lit(0.0)) + prior * usual_speed) / (F.col("now.unix_time") - F.col("trip_start") + prior)

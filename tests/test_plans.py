@@ -61,7 +61,7 @@ def test_branches_of_a_lookback_read_the_same_columns(spark, smoke, name):
 
 
 @pytest.mark.parametrize("name", [
-    "backward_steps", "reporting_gap_quantiles", "lane_change_hotspots", "crash_suspects", "trip_time_quantiles", "lane_change_rate", "congestion_events",
+    "backward_steps", "reporting_gap_quantiles", "lane_change_hotspots", "crash_suspects", "trip_time_quantiles", "lane_change_rate", "congestion_events", "arrival_forecast",
 ])
 def test_a_lookback_needs_no_shuffle_to_remove_copies(spark, smoke, name):
     """Copies are removed where the vehicle's reports are put in order, so the reports move once."""
