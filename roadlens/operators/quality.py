@@ -12,6 +12,9 @@ from roadlens.operators.sequence import with_previous
 from roadlens.operators.trips import backward_steps
 from roadlens.sources.changes import has_document, parse_events
 
+#: Fields whose nulls are counted, by their name in the report.
+MISSING = {"plate": "plate", "time": "unix_time", "lane": "lane", "dist": "dist", "in_lane": "in_lane"}
+
 
 def data_quality_report(reports: DataFrame, highways: DataFrame, points: DataFrame) -> DataFrame:
     """Per highway: rows, documents, nulls, out-of-range lanes, backward steps, shared times, repeats.
@@ -19,15 +22,13 @@ def data_quality_report(reports: DataFrame, highways: DataFrame, points: DataFra
     ``points`` are the trip points of :func:`roadlens.operators.trips.trip_points`.
     """
     rows = reports.groupBy("highway").agg(F.count(F.lit(1)).alias("rows"))
-    docs = documents(reports).join(highways.select("highway", "lanes"), "highway", "left")
+    # Copies are equal, so what is missing is noted before they are removed: flags move between tasks, not values.
+    noted = reports.select("_id", "highway", "lane", *[F.col(c).isNull().alias(f"no_{n}") for n, c in MISSING.items()])
+    docs = documents(noted).join(highways.select("highway", "lanes"), "highway", "left")
     bad_lane = F.when(F.col("lanes").isNotNull(), (F.col("lane") < 0) | (F.col("lane") >= F.col("lanes")))
     per_doc = docs.groupBy("highway").agg(
         F.count(F.lit(1)).alias("documents"),
-        F.count_if(F.col("plate").isNull()).alias("null_plate"),
-        F.count_if(F.col("unix_time").isNull()).alias("null_time"),
-        F.count_if(F.col("lane").isNull()).alias("null_lane"),
-        F.count_if(F.col("dist").isNull()).alias("null_dist"),
-        F.count_if(F.col("in_lane").isNull()).alias("null_in_lane"),
+        *[F.count_if(f"no_{n}").alias(f"null_{n}") for n in MISSING],
         F.when(F.max(F.col("lanes").isNotNull()), F.count_if(bad_lane)).alias("bad_lane"),
     )
     back = backward_steps(points).groupBy("highway").agg(F.count(F.lit(1)).alias("backward_steps"))

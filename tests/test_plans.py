@@ -67,3 +67,8 @@ def test_a_lookback_needs_no_shuffle_to_remove_copies(spark, smoke, name):
     """Copies are removed where the vehicle's reports are put in order, so the reports move once."""
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", _plan(getattr(batch, name)(spark, smoke)))
     assert keys and not any("_id#" in key for key in keys)
+
+
+def test_quality_report_moves_flags_instead_of_values(spark, smoke):
+    """Counting nulls needs no values of the documents."""
+    assert not re.search(r"partial_first\((plate|unix_time|dist|in_lane)#", _plan(batch.data_quality_report(spark, smoke)))
