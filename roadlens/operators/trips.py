@@ -28,6 +28,7 @@ def vehicle_blocks(reports: DataFrame, cols: list[str], block_seconds: int = BLO
     A point has the columns of ``ORDER``, then ``cols``.  Copies of a stored
     row are equal, so the set holds them once; any number of them collapse
     before the shuffle, which is the only one that moves reports.
+    One vehicle's reports of one block are held in memory together.
     """
     block = F.floor(F.col("unix_time") / F.lit(float(block_seconds))).cast("long")
     return kept_reports(reports).groupBy(F.struct(*VEHICLE).alias("_key"), block.alias("_block")).agg(
