@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.operators import alerts, kinematics, trips
+from roadlens.plans import live
 from roadlens.schema import POSITION_REPORTS, WIRE_LINES
 from roadlens.session import fresh_path
 from roadlens.sources import archive, wire
@@ -273,3 +274,12 @@ def test_state_is_on_disk_and_sized_to_the_batches(spark, staged):
     with jobs.state_partitions(spark, 2):
         jobs.stall_sessions_job(source, f"{root}/out", f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
     assert "RocksDB" in "".join(r[0] for r in spark.read.text(f"{root}/checkpoint/offsets/0").collect())
+
+
+def test_parsed_lines_are_not_kept(spark, smoke, monkeypatch):
+    """They take many times the room of the stored lines."""
+    kept = []
+    lines = spark.read.parquet(f"{smoke}/wire_lines.parquet")
+    monkeypatch.setattr(type(lines), "persist", lambda df, *level: kept.append(df) or df)
+    assert live.ingest_wire_lines(spark, smoke).count() == wire.decode_lines(lines).count()
+    assert not kept
