@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from roadlens.operators.sequence import last_set, running_count, with_previous
 from roadlens.sources import changes
+from roadlens.sources.staged import saved
 
 FIELDS = ["highway", "plate", "in_lane", "unix_time", "lane", "dist"]
 BLOCK = 100_000
@@ -53,9 +54,10 @@ def document_changes(events: DataFrame) -> DataFrame:
 
 def position_document_history(events: DataFrame) -> DataFrame:
     """One row per version of each document: the events that start and end it, and its fields in between."""
-    found = document_changes(events).withColumn("feed", F.lit(0)).withColumn("drops", F.col("op") == "drop")
+    # Several branches read the changes, then their eras, so both are written once instead of made anew for each.
+    found = saved(document_changes(events), "document-changes").withColumn("feed", F.lit(0)).withColumn("drops", F.col("op") == "drop")
     ordered = with_previous(found, ["feed"], F.floor(F.col("change_seq") / BLOCK), ["change_seq"], [])
-    eras = running_count(ordered, "drops", "era").drop("_key", "_seq", "feed")
+    eras = saved(running_count(ordered, "drops", "era").drop("_key", "_seq", "feed"), "eras")
     ends = eras.where("drops").select((F.col("era") - 1).alias("closed"), F.col("change_seq").alias("drop_seq"))
     own = eras.where(~F.col("drops")).drop("drops")
 

@@ -72,3 +72,8 @@ def test_a_lookback_needs_no_shuffle_to_remove_copies(spark, smoke, name):
 def test_quality_report_moves_flags_instead_of_values(spark, smoke):
     """Counting nulls needs no values of the documents."""
     assert not re.search(r"partial_first\((plate|unix_time|dist|in_lane)#", _plan(batch.data_quality_report(spark, smoke)))
+
+
+def test_history_reads_the_feed_once(spark, smoke):
+    """What is left to do after the events are parsed needs no text of theirs."""
+    assert "body#" not in _plan(batch.position_document_history(spark, smoke))
