@@ -276,6 +276,25 @@ def test_state_is_on_disk_and_sized_to_the_batches(spark, staged):
     assert "RocksDB" in "".join(r[0] for r in spark.read.text(f"{root}/checkpoint/offsets/0").collect())
 
 
+def test_rows_on_disk_are_not_counted(spark):
+    """Counting them would look up each key once more.  The session's own settings come back afterwards."""
+    def settings():
+        return [spark.conf.get(key, None) for key in jobs.DISK_STATE]
+
+    before = settings()
+    with jobs.disk_state(spark):
+        assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
+    assert settings() == before
+
+
+@pytest.mark.parametrize("name", ["stream_dedupe_reports", "ingest_change_feed"])
+def test_seen_ids_are_spread_by_the_size_of_the_feed(spark, smoke, monkeypatch, name):
+    sizes, sized = [], jobs.state_partitions
+    monkeypatch.setattr(jobs, "state_partitions", lambda spark, n=None, rows=0: sizes.append(rows) or sized(spark, n, rows))
+    getattr(live, name)(spark, smoke)
+    assert len(sizes) == 1 and sizes[0] > 0
+
+
 def test_parsed_lines_are_not_kept(spark, smoke, monkeypatch):
     """They take many times the room of the stored lines."""
     kept = []
