@@ -20,7 +20,8 @@ Copies of a stored row (same ``_id``) are removed inside the same
 aggregation: the collected struct carries the id and is gathered as a set,
 so copies collapse in the map-side partial aggregate (however many there
 are) and no separate deduplication shuffle is needed.  A report stored again under
-a new id keeps both points.  Groups are bounded by the window length, and the
+a new id keeps both points.  The id is carried as 64 bits of hash: it only has to
+tell apart reports of one vehicle with the same time, distance and lane.  Groups are bounded by the window length, and the
 shuffle is keyed by vehicle and window, so a busy road or vehicle still
 spreads across tasks.
 """
@@ -58,7 +59,7 @@ def window_points(
     stays above the watermark.  Returns ``highway, plate, window, pts``.
     """
     kept = reports.where(usable(event_col if streaming else None))
-    point = F.struct("unix_time", "dist", "lane", "_id")
+    point = F.struct("unix_time", "dist", "lane", F.xxhash64("_id").alias("id"))
     return kept.groupBy(
         "highway", "plate", F.window(event_col, f"{size} seconds", f"{slide} seconds").alias("window")
     ).agg(F.collect_set(point).alias("pts"))

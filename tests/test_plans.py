@@ -77,3 +77,8 @@ def test_quality_report_moves_flags_instead_of_values(spark, smoke):
 def test_history_reads_the_feed_once(spark, smoke):
     """What is left to do after the events are parsed needs no text of theirs."""
     assert "body#" not in _plan(batch.position_document_history(spark, smoke))
+
+
+def test_window_points_carry_ids_as_numbers(spark, smoke):
+    """An id only tells apart reports that are equal otherwise, so its text needn't move."""
+    assert re.search(r"partial_collect_set\([^\n]*xxhash64\(_id#", _plan(batch.vehicle_kinematics(spark, smoke)))
