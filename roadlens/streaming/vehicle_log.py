@@ -1,17 +1,24 @@
 """A live log of when each vehicle starts to move, leaves, falls silent and is cleared off the road.
 
-Each vehicle has its own state: what it was last seen doing, and the reports
+The job remembers of each vehicle what it was last seen doing, and the reports
 that are not yet due.  A report is due once the arrival clock is so far past
 its time that no earlier one can still come in; only then it takes effect, in
 order of its time.  So the log doesn't depend on how the stream is cut into
 batches.  Silence needs no report: the state carries a timer for the moment at
-which the vehicle will count as stalled, then as cleared.
+which a vehicle will count as stalled, then as cleared.
+
+Vehicles are dealt over ``groups`` that keep their state together.  Calling Python
+for a group costs far more than a vehicle's few reports, so one vehicle alone
+would not be worth it.
 """
 
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -25,9 +32,12 @@ from roadlens.operators.reports import usable
 from roadlens.streaming import jobs
 
 CHANGES = "highway string, plate string, since double, state string"
-#: ``seen`` and ``last``: the last state logged and the last report's time.  ``waiting``: reports not yet due.
-MEMORY = ("seen string, last double, "
-          "waiting array<struct<unix_time: double, dist: int, lane: int, id: string, exited: boolean>>")
+REPORT = ["unix_time", "dist", "lane", "_id", "exited"]
+#: One value of the first five lists for each vehicle.  ``seen`` and ``last``: the last state logged and the last
+#: report's time.  ``waiting``: how many of its reports are not yet due; the other lists hold those of all vehicles.
+MEMORY = ("highway array<string>, plate array<string>, seen array<string>, last array<double>, waiting array<int>, "
+          "unix_time array<double>, dist array<int>, lane array<int>, _id array<string>, exited array<boolean>")
+GROUPS = 4096
 
 
 def follow(seen: str | None, last: float | None, due: list[tuple], until: float, stall_after: float,
@@ -58,40 +68,55 @@ def follow(seen: str | None, last: float | None, due: list[tuple], until: float,
 
 def vehicle_log_job(source: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
                     heartbeats: DataFrame | None = None, stall_after: float = 4.0, clear_after: float = 40.0,
-                    late_after: float = jobs.LATE_AFTER) -> StreamingQuery:
+                    late_after: float = jobs.LATE_AFTER, groups: int = GROUPS) -> StreamingQuery:
     """Appends ``(highway, plate, since, state)`` for each change of a vehicle's state, exactly once.
 
     The log is final up to ``late_after`` seconds before the newest arrival
     (in whole milliseconds).  ``source`` must deliver reports in the order of
     their ``stored_at``; late ones are skipped.  A sender whose clock runs
     ahead only makes its own reports wait.  Cleared vehicles leave the state;
-    of the others, a few values each stay on disk.
+    of the others, a few values each stay on disk.  A checkpoint needs the same
+    ``groups`` at each restart.
     """
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        seen, last, waiting = state.get if state.exists else (None, None, [])
-        reports = {tuple(report) for report in waiting}
+        vehicles, reports = {}, defaultdict(set)
+        if state.exists:
+            highway, plate, seen, last, waiting, *report = state.get
+            told = zip(*report)
+            for vehicle, was, at, n in zip(zip(highway, plate), seen, last, waiting):
+                vehicles[vehicle] = was, at
+                reports[vehicle].update(islice(told, n))
         for batch in batches:
-            reports.update(zip(*(batch[name].tolist() for name in ("unix_time", "dist", "lane", "_id", "exited"))))
+            highway, plate, *report = (batch[name].tolist() for name in ["highway", "plate", *REPORT])
+            for vehicle, told in zip(zip(highway, plate), zip(*report)):
+                reports[vehicle].add(told)
         clock = max(state.getCurrentWatermarkMs(), 0)
         until = clock / 1000
-        ordered = sorted(reports)
-        due = [report for report in ordered if report[0] < until]
-        seen, last, changes = follow(seen, last, due, until, stall_after, clear_after)
-        waiting = ordered[len(due):]
-        if seen == "cleared":
-            # The next report will be a change, as a first one is.
-            seen, last = None, None
-        if seen is None and not waiting:
-            if state.exists:
-                state.remove()
-        else:
-            state.update((seen, last, waiting))
+        changes, kept, later, moments = [], [], [], []
+        for vehicle, told in reports.items():
+            ordered = sorted(told)
+            due = bisect_left(ordered, (until,))
+            seen, last, found = follow(*vehicles.get(vehicle, (None, None)), ordered[:due], until, stall_after, clear_after)
+            changes += [(*vehicle, *change) for change in found]
+            waiting = ordered[due:]
+            if seen == "cleared":
+                # The next report will be a change, as a first one is.
+                seen, last = None, None
+            if seen is not None or waiting:
+                kept.append((*vehicle, seen, last, len(waiting)))
+                later += waiting
+            moments += [report[0] for report in waiting[:1]]
             after = {"moving": stall_after, "stalled": stall_after + clear_after}.get(seen)
-            moments = [report[0] for report in waiting[:1]] + ([] if after is None else [last + after])
+            if after is not None:
+                moments.append(last + after)
+        if kept:
+            state.update((*zip(*kept), *(zip(*later) if later else [()] * len(REPORT))))
             if moments:
                 state.setTimeoutTimestamp(max(int(min(moments) * 1000), clock, 1))
+        elif state.exists:
+            state.remove()
         if changes:
-            yield pd.DataFrame([(*key, *change) for change in changes], columns=["highway", "plate", "since", "state"])
+            yield pd.DataFrame(changes, columns=["highway", "plate", "since", "state"])
 
     clock = F.col(jobs.CLOCK)
     start = F.timestamp_seconds(F.lit(0))
@@ -102,7 +127,8 @@ def vehicle_log_job(source: DataFrame, out: str, checkpoint: str, trigger: dict
     kept = clocked.where(F.when(clock >= start, timely).otherwise(F.lit(False))).select(
         "highway", "plate", "unix_time", "dist", "lane", F.coalesce("_id", F.lit("")).alias("_id"),
         F.coalesce(~F.col("in_lane"), F.lit(False)).alias("exited"), jobs.CLOCK)
-    log = kept.groupBy("highway", "plate").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("highway", "plate"), F.lit(groups))
+    log = kept.withColumn("group", group).groupBy("group").applyInPandasWithState(
         step, CHANGES, MEMORY, "append", GroupStateTimeout.EventTimeTimeout)
     with jobs.disk_state(source.sparkSession):
         return log.writeStream.outputMode("append").option("checkpointLocation", checkpoint).trigger(

@@ -241,6 +241,19 @@ def test_vehicle_log_equals_batch_however_it_is_cut(spark, staged, stops):
     assert _rows(got) == _rows(trips.state_changes(rep))
 
 
+def test_vehicles_of_the_log_share_groups(spark, staged):
+    """Each group of vehicles costs a call of Python; the log is the same with all of them in three."""
+    stage_root, rep = staged
+    root = fresh_path(spark, "vehicle_groups_test")
+    beats = _heartbeats(spark, root)
+    last = rep.agg(F.max(F.unix_micros("stored_at"))).first()[0] / 1e6
+    for beat in (False, True):
+        if beat:
+            spark.createDataFrame([(last + 1,)], BEATS).write.mode("append").parquet(f"{root}/beats")
+        vehicle_log.vehicle_log_job(_source(spark, f"{stage_root}/all", 2), f"{root}/out", f"{root}/ck", NOW, beats, groups=3).awaitTermination()
+    assert _rows(spark.read.parquet(f"{root}/out").where(F.col("since") < last - 60)) == _rows(trips.state_changes(rep))
+
+
 def test_vehicle_log_of_one_vehicle():
     """Reports at 0, 4 and 9 s, an exit at 60 s told twice, and a return at 70 s."""
     due = [(0.0, 1, 0, "a", False), (4.0, 2, 0, "b", False), (9.0, 3, 0, "c", False),
