@@ -69,6 +69,13 @@ def test_a_lookback_needs_no_shuffle_to_remove_copies(spark, smoke, name):
     assert keys and not any("_id#" in key for key in keys)
 
 
+@pytest.mark.parametrize("name", ["traffic_speed_map", "cell_throughput"])
+def test_branches_of_a_lookback_read_the_same_rows(spark, smoke, name):
+    """A filter in only one of them would have all reports shuffled twice."""
+    scans = [line for line in _plan(getattr(batch, name)(spark, smoke)).splitlines() if "unix_time:double" in line]
+    assert len(scans) == 2 and len({re.search(r"PushedFilters: \[([^\]]*)", line)[1] for line in scans}) == 1
+
+
 def test_quality_report_moves_flags_instead_of_values(spark, smoke):
     """Counting nulls needs no values of the documents."""
     assert not re.search(r"partial_first\((plate|unix_time|dist|in_lane)#", _plan(batch.data_quality_report(spark, smoke)))
