@@ -59,7 +59,11 @@ def window_points(
     stays above the watermark.  Returns ``highway, plate, window, pts``.
     """
     kept = reports.where(usable(event_col if streaming else None))
-    point = F.struct("unix_time", "dist", "lane", F.xxhash64("_id").alias("id"))
+    id_hash = F.xxhash64("_id")
+    if streaming:
+        # Each report is copied for every window that holds it; the copies needn't have the text.
+        kept, id_hash = kept.withColumn("_id", id_hash), F.col("_id")
+    point = F.struct("unix_time", "dist", "lane", id_hash.alias("id"))
     return kept.groupBy(
         "highway", "plate", F.window(event_col, f"{size} seconds", f"{slide} seconds").alias("window")
     ).agg(F.collect_set(point).alias("pts"))

@@ -289,6 +289,22 @@ def test_state_is_on_disk_and_sized_to_the_batches(spark, staged):
     assert "RocksDB" in "".join(r[0] for r in spark.read.text(f"{root}/checkpoint/offsets/0").collect())
 
 
+def test_files_are_read_in_parts_that_a_task_can_sort(spark):
+    """A report takes many times its stored size once it is sorted for each of its windows."""
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    with jobs.state_partitions(spark):
+        assert int(spark.conf.get(key)) == jobs.READ_BYTES
+    assert spark.conf.get(key) == before
+
+
+def test_reports_are_copied_for_their_windows_without_their_ids_text(spark, staged):
+    points = kinematics.window_points(kinematics.with_event_time(staged[1]), streaming=True)
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    gathered = [line for line in plan.splitlines() if "partial_collect_set" in line]
+    assert "xxhash64(_id" in plan and gathered and "xxhash64(_id" not in gathered[0]
+
+
 def test_rows_on_disk_are_not_counted(spark):
     """Counting them would look up each key once more.  The session's own settings come back afterwards."""
     def settings():
